@@ -112,37 +112,53 @@ def duration_hours_lenient(c: Column | str, places: int | None = 2) -> Column:
     return F.round(hours, places) if places is not None else hours
 
 
-def reorder_date_parts(c: Column | str, year_floor: int = 2000, max_month: int = 5) -> Column:
-    """Warehouse reading of a journey date: split on ``-`` or ``/`` into a, b, c.
+def split_date_parts(c: Column | str) -> tuple[Column, Column, Column]:
+    """The first three parts of a date split on ``-`` or ``/``, as ints (NULL when
+    a part is missing or not all digits)."""
+    parts = F.split(_col(c), "[-/]")
+    return tuple(to_int(F.get(parts, i)) for i in range(3))
+
+
+def date_from_parts(a: Column, b: Column, c: Column, year_floor: int = 2000, max_month: int = 5) -> Column:
+    """Warehouse reading of split date parts a, b, c: day is c if a > ``year_floor``
+    else a; year is a if c < ``year_floor`` else c; month is b, except that when
+    b > ``max_month`` day and month swap. NULL when the date does not exist.
 
-    Day is c if a > ``year_floor`` else a; year is a if c < ``year_floor`` else c;
-    month is b, except that when b > ``max_month`` day and month swap. NULL when a
-    part is not an integer or the date does not exist.
+    Pass named columns (see :func:`split_date_parts`) so each part is parsed once.
     """
-    parts = F.split(_col(c), "[-/]")
-    a, b, cc = (to_int(F.get(parts, i)) for i in range(3))
-    day = F.when(a > year_floor, cc).otherwise(a)
-    year = F.when(cc < year_floor, a).otherwise(cc)
+    day = F.when(a > year_floor, c).otherwise(a)
+    year = F.when(c < year_floor, a).otherwise(c)
     swap = b > max_month
-    month = F.when(swap, day).otherwise(b)
-    day = F.when(swap, b).otherwise(day)
-    return make_timestamp(year, month, day).cast("date")
+    return make_timestamp(year, F.when(swap, day).otherwise(b), F.when(swap, b).otherwise(day)).cast("date")
+
+
+def reorder_date_parts(c: Column | str, year_floor: int = 2000, max_month: int = 5) -> Column:
+    """Warehouse reading of a journey date text (see :func:`date_from_parts`)."""
+    return date_from_parts(*split_date_parts(c), year_floor=year_floor, max_month=max_month)
+
+
+def journey_date_candidates(c: Column | str) -> list[Column]:
+    """One candidate date per layout of ``JOURNEY_DATE_LAYOUTS``; NULL where the
+    text does not have that layout or the date does not exist."""
+    c = _col(c)
+    out = []
+    for pattern, di, mi, yi in JOURNEY_DATE_LAYOUTS:
+        d, m, y = (F.regexp_extract(c, pattern, g).try_cast("int") for g in (di, mi, yi))
+        out.append(F.when(c.rlike(pattern), make_timestamp(y, m, d).cast("date")))
+    return out
+
+
+def first_in_window(candidates: list[Column], lo: _dt.date = JOURNEY_WINDOW[0],
+                    hi: _dt.date = JOURNEY_WINDOW[1]) -> Column:
+    """The first candidate strictly between ``lo`` and ``hi``; pass named columns."""
+    return F.coalesce(*[F.when((d > F.lit(lo)) & (d < F.lit(hi)), d) for d in candidates])
 
 
 def parse_date_in_window(c: Column | str, lo: _dt.date = JOURNEY_WINDOW[0],
                          hi: _dt.date = JOURNEY_WINDOW[1]) -> Column:
     """Modelling reading of a journey date: the first layout of ``JOURNEY_DATE_LAYOUTS``
     whose date exists and lies strictly between ``lo`` and ``hi``; else NULL."""
-    c = _col(c)
-    candidates = []
-    for pattern, di, mi, yi in JOURNEY_DATE_LAYOUTS:
-        matched = c.rlike(pattern)
-        d = F.regexp_extract(c, pattern, di).try_cast("int")
-        m = F.regexp_extract(c, pattern, mi).try_cast("int")
-        y = F.regexp_extract(c, pattern, yi).try_cast("int")
-        date = F.when(matched, make_timestamp(y, m, d).cast("date"))
-        candidates.append(F.when((date > F.lit(lo)) & (date < F.lit(hi)), date))
-    return F.coalesce(*candidates)
+    return first_in_window(journey_date_candidates(c), lo, hi)
 
 
 def clock_parts(c: Column | str) -> tuple[Column, Column]:
@@ -179,10 +195,12 @@ def add_minutes(ts: Column, minutes: Column) -> Column:
     return F.timestamp_add("MINUTE", minutes, ts)
 
 
-def arrival_with_rollover(dep: Column, minutes: Column, clock: Column | str) -> Column:
+def arrival_with_rollover(dep: Column, minutes: Column, clock: Column | str,
+                          clock_is_timestamp: bool = False) -> Column:
     """Arrival: departure plus ``minutes`` if known; else the arrival clock on the
-    departure date, one day later if strictly earlier than the departure."""
-    same_day = at_clock(dep.cast("date"), clock)
+    departure date, one day later if strictly earlier than the departure.
+    With ``clock_is_timestamp`` the clock is already placed on the departure date."""
+    same_day = _col(clock) if clock_is_timestamp else at_clock(dep.cast("date"), clock)
     rolled = F.when(same_day < dep, F.timestamp_add("DAY", F.lit(1), same_day)).otherwise(same_day)
     return F.when(minutes.isNotNull(), add_minutes(dep, minutes)).otherwise(rolled)
 

@@ -134,8 +134,8 @@ def box_stats(df: DataFrame, by: str, value: str = "price") -> DataFrame:
     inside = (v >= lo) & (v <= hi)
     joined = join_small(counts, quart.withColumnRenamed(by, "_g"), counts[by].eqNullSafe(F.col("_g"))).drop("_g")
     whiskers = joined.groupBy(by).agg(
-        F.min(F.when(inside, v)).alias("whisker_low"),
-        F.max(F.when(inside, v)).alias("whisker_high"),
+        F.min(F.when(v >= lo, v)).alias("whisker_low"),
+        F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.first("rows").alias("rows"),
         F.sum(F.when(~inside, F.col("n")).otherwise(0)).alias("outliers"),

@@ -53,29 +53,39 @@ def warehouse_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse the eight raw fields into the twelve warehouse columns, row by row.
 
     Also returns the raw departure and arrival clocks (part of the repeat key)
-    and any ``keep`` columns unchanged. No row is removed here.
+    and any ``keep`` columns unchanged. No row is removed here. The parse runs
+    in stages of named columns so that each field is split and converted once.
     """
-    dep_clock = P.newline_part("departure_time", 1)
+    keep = list(keep)
     h, m = P.duration_parts("duration")
-    parsed = raw.select(
+    split = raw.select(
+        *keep, "total_stops",
+        F.split("airline_class", "\n").alias("_ac"),
+        F.split("departure_time", "\n").alias("_dt"),
+        F.split("arrival_time", "\n").alias("_ar"),
+        P.parse_price("price").alias("price"),
+        h.alias("_h"), m.alias("_m"),
+        *[x.alias(n) for x, n in zip(P.split_date_parts("date_of_journey"), ("_a", "_b", "_c"))],
+    )
+    fields = split.select(
         *keep,
         F.lit(P.BOOKING_DATE).alias("date_of_booking"),
-        F.round(h.cast("double") + m.cast("double") / 60.0, 2).alias("duration"),
-        F.col("total_stops"),
-        P.parse_price("price").alias("price"),
-        P.strip_whitespace(P.newline_part("airline_class", 1)).alias("company"),
-        P.newline_part("airline_class", 2).alias("flight_route"),
-        P.newline_part("airline_class", 3).alias("ticket_class"),
-        P.newline_part("departure_time", 2).alias("departure_location"),
-        P.newline_part("arrival_time", 2).alias("arrival_location"),
-        P.at_clock(P.reorder_date_parts("date_of_journey"), dep_clock).alias("jrndatetime"),
-        F.try_add(F.try_multiply(h, F.lit(60)), m).try_cast("int").alias("_minutes"),
-        dep_clock.alias("_departure_clock"),
-        P.newline_part("arrival_time", 1).alias("_arrival_clock"),
+        F.round(F.col("_h").cast("double") + F.col("_m").cast("double") / 60.0, 2).alias("duration"),
+        "total_stops", "price",
+        P.strip_whitespace(F.get("_ac", 0)).alias("company"),
+        F.get("_ac", 1).alias("flight_route"),
+        F.get("_ac", 2).alias("ticket_class"),
+        F.get("_dt", 1).alias("departure_location"),
+        F.get("_ar", 1).alias("arrival_location"),
+        P.date_from_parts(F.col("_a"), F.col("_b"), F.col("_c")).alias("_date"),
+        F.try_add(F.try_multiply("_h", F.lit(60)), "_m").try_cast("int").alias("_minutes"),
+        F.get("_dt", 0).alias("_departure_clock"),
+        F.get("_ar", 0).alias("_arrival_clock"),
     )
-    return parsed.select(
+    timed = fields.withColumn("jrndatetime", P.at_clock(F.col("_date"), F.col("_departure_clock")))
+    return timed.select(
         *keep,
-        *[c for c in WAREHOUSE_COLUMNS[:9]],
+        *WAREHOUSE_COLUMNS[:9],
         "jrndatetime",
         P.add_minutes(F.col("jrndatetime"), F.col("_minutes")).alias("arvdatetime"),
         P.days_till_journey(F.col("jrndatetime")).alias("daystilljourn"),
@@ -97,31 +107,47 @@ def clean_for_warehouse(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return parsed.dropDuplicates(key).select(*WAREHOUSE_COLUMNS)
 
 
-def modelling_fields(raw: DataFrame) -> DataFrame:
+def modelling_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse raw records for modelling, row by row, before imputation.
 
     Journey date: first layout in the window; a bad departure clock means
-    midnight; a missing duration is backfilled from the arrival clock.
+    midnight; a missing duration is backfilled from the arrival clock. The
+    parse runs in stages of named columns so each value is computed once;
+    ``keep`` columns pass through unchanged.
     """
-    dep_clock = P.newline_part("departure_time", 1)
-    journey_date = P.parse_date_in_window("date_of_journey")
-    stage = raw.select(
+    keep = list(keep)
+    split = raw.select(
+        *keep,
         P.record_id(*RAW_FIELDS).alias("row_id"),
-        P.departure_timestamp(journey_date, dep_clock, midnight_fallback=True).alias("_departure"),
+        F.split("airline_class", "\n").alias("_ac"),
+        F.split("departure_time", "\n").alias("_dt"),
+        F.split("arrival_time", "\n").alias("_ar"),
+        *[d.alias(f"_d{i}") for i, d in enumerate(P.journey_date_candidates("date_of_journey"))],
         P.duration_minutes("duration").alias("_raw_minutes"),
-        P.newline_part("arrival_time", 1).alias("_arrival_clock"),
         P.remove_control_chars("total_stops").alias("total_stops"),
         P.parse_price("price").alias("price"),
-        P.strip_whitespace(P.newline_part("airline_class", 1)).alias("company"),
-        P.newline_part("airline_class", 3).alias("ticket_class"),
-        P.newline_part("departure_time", 2).alias("departure_location"),
-        P.newline_part("arrival_time", 2).alias("arrival_location"),
     )
+    dated = split.select(
+        *keep, "row_id", "_raw_minutes", "total_stops", "price",
+        P.strip_whitespace(F.get("_ac", 0)).alias("company"),
+        F.get("_ac", 2).alias("ticket_class"),
+        F.get("_dt", 1).alias("departure_location"),
+        F.get("_ar", 1).alias("arrival_location"),
+        F.get("_dt", 0).alias("_departure_clock"),
+        F.get("_ar", 0).alias("_arrival_clock"),
+        P.first_in_window([F.col(f"_d{i}") for i in range(len(P.JOURNEY_DATE_LAYOUTS))]).alias("_date"),
+    )
+    departed = dated.withColumn(
+        "_departure", P.departure_timestamp(F.col("_date"), F.col("_departure_clock"), midnight_fallback=True))
+    same_day = departed.withColumn(
+        "_same_day", P.at_clock(F.col("_departure").cast("date"), F.col("_arrival_clock")))
+    arrived = same_day.withColumn(
+        "_arrival", P.arrival_with_rollover(F.col("_departure"), F.col("_raw_minutes"), F.col("_same_day"),
+                                            clock_is_timestamp=True))
     dep = F.col("_departure")
-    arrival = P.arrival_with_rollover(dep, F.col("_raw_minutes"), F.col("_arrival_clock"))
-    stage = stage.withColumn("_arrival", arrival)
     minutes = F.coalesce(F.col("_raw_minutes"), P.minutes_between(dep, F.col("_arrival")))
-    return stage.select(
+    return arrived.select(
+        *keep,
         "row_id",
         minutes.alias("minutes"),
         "total_stops", "price", "company", "ticket_class",
@@ -162,8 +188,14 @@ def modelling_rows(raw: DataFrame) -> DataFrame:
     """Raw records to modelling rows before rare stop labels are collapsed:
     repeats removed on the raw text, rows without price or minutes dropped,
     NULL categories made ``Missing``, duration in hours."""
-    distinct_raw = raw.select(*RAW_FIELDS).dropDuplicates()
-    rows = modelling_fields(distinct_raw).where(F.col("price").isNotNull() & F.col("minutes").isNotNull())
+    key = [f"_key_{c}" for c in RAW_FIELDS]
+    source = raw.select(*RAW_FIELDS, *[F.col(c).alias(k) for c, k in zip(RAW_FIELDS, key)])
+    parsed = modelling_fields(source, keep=key)
+    # One row per distinct raw record. The parse runs below this aggregation and
+    # the filter above it, on its outputs, so Catalyst cannot copy the parse
+    # into a pushed-down predicate.
+    once = parsed.dropDuplicates(key)
+    rows = once.where(F.col("price").isNotNull() & F.col("minutes").isNotNull())
     rows = fill_missing(rows, ["total_stops", "company", "ticket_class", "departure_location", "arrival_location"])
     return rows.select(
         "row_id",

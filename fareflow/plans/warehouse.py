@@ -174,15 +174,16 @@ def route_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("flights"), F.avg("price").alias("avg_price")))
 
 
-# The warehouse table in DuckDB's dialect, over a view ``fare_landed``.
-WAREHOUSE_TABLE_SQL = r"""
-WITH _parts AS (
+# The warehouse table in DuckDB's dialect, over a view ``fare_landed``; ``{extra}``
+# carries columns kept beside the warehouse columns (and in the repeat key).
+WAREHOUSE_TEMPLATE_SQL = r"""
+WITH _wt_parts AS (
   SELECT string_split(airline_class, chr(10)) AS ac, string_split(departure_time, chr(10)) AS dt,
          string_split(arrival_time, chr(10)) AS ar, regexp_extract(duration, '([0-9]+)h', 1) AS dh,
          regexp_extract(duration, '([0-9]+)m', 1) AS dm, regexp_split_to_array(date_of_journey, '[-/]') AS jp,
-         replace(price, ',', '') AS pr, total_stops
+         replace(price, ',', '') AS pr, total_stops {extra}
   FROM fare_landed
-), _nums AS (
+), _wt_nums AS (
   SELECT *,
     CASE WHEN regexp_full_match(pr, '[0-9]+') THEN TRY_CAST(pr AS INTEGER) END AS price,
     CASE WHEN dh <> '' AND dm <> '' THEN TRY_CAST(dh AS BIGINT) END AS h,
@@ -191,32 +192,43 @@ WITH _parts AS (
     CASE WHEN regexp_full_match(jp[2], '[0-9]+') THEN TRY_CAST(jp[2] AS INTEGER) END AS b,
     CASE WHEN regexp_full_match(jp[3], '[0-9]+') THEN TRY_CAST(jp[3] AS INTEGER) END AS c,
     dt[1] AS dep_clock, ar[1] AS arr_clock
-  FROM _parts
-), _days AS (
+  FROM _wt_parts
+), _wt_days AS (
   SELECT *, CASE WHEN a > 2000 THEN c ELSE a END AS d0, CASE WHEN c < 2000 THEN a ELSE c END AS y0,
     CASE WHEN regexp_full_match(dep_clock, '[0-9]{2}:[0-9]{2}') THEN TRY_CAST(substr(dep_clock, 1, 2) AS INTEGER) END AS hh,
     CASE WHEN regexp_full_match(dep_clock, '[0-9]{2}:[0-9]{2}') THEN TRY_CAST(substr(dep_clock, 4, 2) AS INTEGER) END AS mi
-  FROM _nums
-), _ts AS (
+  FROM _wt_nums
+), _wt_ts AS (
   SELECT *, TRY(make_timestamp(y0, CASE WHEN b > 5 THEN d0 ELSE b END, CASE WHEN b > 5 THEN b ELSE d0 END,
                                hh, mi, 0.0)) AS jrn,
          TRY(h * 60 + m) AS minutes
-  FROM _days
-), _rows AS (
+  FROM _wt_days
+), _wt_rows AS (
   SELECT DISTINCT DATE '2023-01-15' AS date_of_booking, round(h::DOUBLE + m::DOUBLE / 60, 2) AS duration,
     total_stops, price, regexp_replace(ac[1], '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS company,
     ac[2] AS flight_route, ac[3] AS ticket_class, dt[2] AS departure_location, ar[2] AS arrival_location,
     jrn AS jrndatetime, TRY(jrn + to_minutes(minutes)) AS arvdatetime,
     CAST(date_diff('day', DATE '2023-01-15', CAST(jrn AS DATE)) AS INTEGER) AS daystilljourn,
-    dep_clock, arr_clock
-  FROM _ts WHERE price IS NOT NULL
+    dep_clock, arr_clock {extra}
+  FROM _wt_ts WHERE price IS NOT NULL
 ), flights AS (
-  SELECT date_of_booking, duration, total_stops, price, company, flight_route, ticket_class,
+  SELECT {extra_first} date_of_booking, duration, total_stops, price, company, flight_route, ticket_class,
          departure_location, arrival_location, jrndatetime, arvdatetime, daystilljourn
-  FROM _rows
+  FROM _wt_rows
 )
 """
 
+
+def warehouse_table_sql(extra: tuple[str, ...] = ()) -> str:
+    """DuckDB text of the warehouse table as a CTE ``flights``, keeping ``extra``
+    raw columns, inside which repeats are removed."""
+    cols = "".join(f", {c}" for c in extra)
+    first = "".join(f"{c}, " for c in extra)
+    return WAREHOUSE_TEMPLATE_SQL.replace("{extra_first}", first).replace("{extra}", cols)
+
+
+WAREHOUSE_TABLE_SQL = warehouse_table_sql()
+
 CLEAN_FOR_WAREHOUSE_SQL = WAREHOUSE_TABLE_SQL + "SELECT * FROM flights"
 FLIGHT_COUNT_SQL = WAREHOUSE_TABLE_SQL + "SELECT count(*) AS flights FROM flights"
 ROUTE_AVG_DURATION_SQL = WAREHOUSE_TABLE_SQL + (
