@@ -115,11 +115,13 @@ def _iso_date(c: Column) -> Column:
 
 
 def inputs_from_requests(df: DataFrame) -> DataFrame:
-    """Model inputs from scoring requests (form fields as text)."""
+    """Model inputs from scoring requests (form fields as text), with the request id.
+    The form fields themselves are dropped: their names differ from the model
+    inputs only by case, which Spark does not distinguish."""
     h, m = P.clock_parts(F.col("Departure_Time"))
     dep_hour = F.when((h < 24) & (m < 60), h)
     return df.select(
-        "*",
+        "request_id",
         P.duration_hours_lenient(F.col("Duration"), 2).alias("hours"),
         F.col("Total_Stops").alias("total_stops"),
         F.col("Ticket_Class").alias("ticket_class"),
