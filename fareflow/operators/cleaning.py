@@ -166,10 +166,13 @@ def frequent_values(df: DataFrame, c: str, threshold: float) -> list:
     Shares are compared exactly in integers.
     """
     frac = Fraction(threshold).limit_denominator(1_000_000)
-    counts = df.groupBy(c).agg(F.count(F.lit(1)).alias("n"))
-    total = df.count() if frac > 0 else 0
-    rows = (counts.where(F.col("n") * frac.denominator >= F.lit(frac.numerator * total))
-            .select(c).limit(int(1 / frac) + 1 if frac > 0 else 1_000_000).collect())
+    counts = df.groupBy(c).agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        total = counts.agg(F.sum("n")).first()[0] or 0
+        rows = (counts.where(F.col("n") * frac.denominator >= F.lit(frac.numerator * total))
+                .select(c).limit(int(1 / frac) + 1 if frac > 0 else 1_000_000).collect())
+    finally:
+        counts.unpersist()
     return [r[0] for r in rows]
 
 

@@ -19,8 +19,11 @@ from fareflow.session import read_table
 NUMERIC_COLUMNS = ("duration", "price", "daystilljourn")
 
 
-def modelling_table(spark: SparkSession, tables_dir: str, checkpoint: bool = False) -> DataFrame:
-    """The modelling table derived from the landed raw records."""
+def modelling_table(spark: SparkSession, tables_dir: str, checkpoint: bool = True) -> DataFrame:
+    """The modelling table derived from the landed raw records. With ``checkpoint``
+    the parsed rows are computed once into the checkpoint folder; jobs that
+    read them several times (statistics, then bins) then do not repeat the
+    parse and the repeat-removal shuffle."""
     return cleaning.clean_for_modelling(read_table(spark, tables_dir, "fare_landed"), checkpoint=checkpoint)
 
 

@@ -24,38 +24,56 @@ def duckdb_rows(sql: str, tables_dir: str, tables: Iterable[str] = FARE_TABLES)
     return cols, cur.fetchall()
 
 
-def _norm(v, places: int):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places)
+def _norm(v):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "toArray"):
-        return tuple(round(float(x), places) for x in v.toArray())
+        return tuple(float(x) for x in v.toArray())
     if v.__class__.__name__ == "Decimal":
-        return round(float(v), places)
+        return float(v)
     return v
 
 
-def normalized(rows: Iterable[tuple], places: int = 6) -> list[tuple]:
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _sort_key(row: tuple):
+    def k(x):
+        if isinstance(x, float):
+            return (1, "", round(x, 3) if not math.isnan(x) else float("inf"))
+        if isinstance(x, tuple):
+            return (2, str(tuple(round(y, 3) if isinstance(y, float) else y for y in x)), 0)
+        return (0 if x is None else 3, str(x), 0)
+    return tuple(k(x) for x in row)
 
 
-def compare(df: DataFrame, sql: str, tables_dir: str, places: int = 6) -> list[str]:
+def _same(a, b, rel: float) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=rel)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def normalized(rows: Iterable[tuple]) -> list[tuple]:
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def compare(df: DataFrame, sql: str, tables_dir: str, rel: float = 1e-9) -> list[str]:
     """Differences between a Spark result and DuckDB SQL, ignoring row order;
-    floating values are compared after rounding to ``places``."""
+    floating values are compared with relative tolerance ``rel``."""
     cols, expected = duckdb_rows(sql, tables_dir)
     got = [tuple(r) for r in df.collect()]
     problems = []
     if [c.lower() for c in df.columns] != [c.lower() for c in cols]:
         problems.append(f"columns {df.columns} != {cols}")
-    a, b = normalized(got, places), normalized(expected, places)
-    if a != b:
-        sa, sb = set(a), set(b)
-        problems.append(f"rows {len(a)} vs {len(b)}; only spark {sorted(sa - sb, key=str)[:3]}; "
-                        f"only duckdb {sorted(sb - sa, key=str)[:3]}")
+    a, b = normalized(got), normalized(expected)
+    if len(a) != len(b):
+        problems.append(f"rows {len(a)} vs {len(b)}")
+    bad = [(x, y) for x, y in zip(a, b) if not (len(x) == len(y) and all(_same(p, q, rel) for p, q in zip(x, y)))]
+    if bad:
+        problems.append(f"{len(bad)} rows differ, first: spark {bad[0][0]} duckdb {bad[0][1]}")
     return problems
