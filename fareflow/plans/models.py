@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fareflow.ml import features as fx
 from fareflow.ml import models as mx
 from fareflow.operators import analytics
-from fareflow.plans.modelling import modelling_table
+from fareflow.plans.modelling import MODELLING_TABLE_SQL, modelling_table
 from fareflow.session import new_work_dir, path_exists, read_table, stable_work_dir
 
 FARE_MODEL = "random_forest"
@@ -214,3 +214,38 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, path: str | None
     path = path or new_work_dir(spark, "fare-predictions")
     scored.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def _code_sql(field: str, value: str) -> str:
+    missing = f"(SELECT code FROM fare_vocab WHERE field = '{field}' AND label = 'Missing')"
+    return (f"CAST(coalesce((SELECT code FROM fare_vocab WHERE field = '{field}' AND label = {value}), "
+            f"{missing}) AS DOUBLE)")
+
+
+_DAY_PART_SQL = ("CASE journey_time WHEN 'Night' THEN 'Early Morning' WHEN 'Morning' THEN 'Morning' "
+                 "WHEN 'Afternoon' THEN 'Mid Day' WHEN 'Evening' THEN 'Night' END")
+_FEATURES_SQL = "[" + ", ".join([
+    "CAST(duration AS DOUBLE)",
+    _code_sql("total_stops", "m.total_stops"),
+    _code_sql("ticket_class", "m.ticket_class"),
+    _code_sql("city", "m.departure_location"),
+    _code_sql("city", "m.arrival_location"),
+    "CAST(daystilljourn AS DOUBLE)",
+    *[f"CAST(m.company = (SELECT label FROM fare_vocab WHERE field = 'company' AND code = {i}) AS DOUBLE)"
+      for i in range(10)],
+    f"CAST((SELECT code FROM fare_vocab WHERE field = 'day_part' AND label = {_DAY_PART_SQL}) AS DOUBLE)",
+]) + "]"
+_SPLIT_SQL = "CASE WHEN CAST('0x' || substr(md5('1:' || row_id), 1, 8) AS BIGINT) % 100 < 30 THEN 'test' ELSE 'train' END"
+
+BUILD_FEATURE_VECTORS_SQL = MODELLING_TABLE_SQL + (
+    f"SELECT row_id, CAST(price AS DOUBLE) AS label, {_FEATURES_SQL} AS features "
+    "FROM modelling m WHERE daystilljourn IS NOT NULL")
+TRAIN_TEST_SPLIT_SQL = MODELLING_TABLE_SQL + (
+    f"SELECT row_id, {_SPLIT_SQL} AS split FROM modelling WHERE daystilljourn IS NOT NULL")
+MINMAX_SCALE_SQL = MODELLING_TABLE_SQL + f"""
+, _f AS (SELECT row_id, {_SPLIT_SQL} AS split, {_FEATURES_SQL} AS f FROM modelling m WHERE daystilljourn IS NOT NULL),
+_b AS (SELECT {', '.join(f'min(f[{i}]) AS lo{i}, max(f[{i}]) AS hi{i}' for i in range(1, 18))} FROM _f WHERE split = 'train')
+SELECT row_id, split, [{', '.join(f'(f[{i}] - lo{i}) / CASE WHEN hi{i} = lo{i} THEN 1 ELSE hi{i} - lo{i} END' for i in range(1, 18))}]
+  AS scaled
+FROM _f, _b
+"""
