@@ -83,16 +83,15 @@ def cheapest_fare_per_route_day(df: DataFrame) -> DataFrame:
     rows = (df.where(_not_null("departure_location", "arrival_location", "jrndatetime"))
             .select("departure_location", "arrival_location",
                     F.col("jrndatetime").cast("date").alias("journey_date"), "price", "flight_route"))
-    per_price = rows.groupBy(*keys, "price").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.struct(F.col("flight_route").isNull().alias("null_code"), F.col("flight_route"))).alias("code"),
-    )
+    # Hash aggregation over the rows (count buffers only); the string minimum
+    # below runs on one row per distinct (group, price, code), not per fare.
+    per_code = rows.groupBy(*keys, "price", "flight_route").agg(F.count(F.lit(1)).alias("n"))
+    per_price = per_code.groupBy(*keys, "price").agg(F.sum("n").alias("n"), F.min("flight_route").alias("code"))
     best = per_price.groupBy(*keys).agg(
         F.min(F.struct("price", "n", "code")).alias("best"),
         F.sum("n").alias("rows"),
     )
-    return best.select(*keys, F.col("best.price").alias("min_price"),
-                       F.col("best.code.flight_route").alias("flight_route"),
+    return best.select(*keys, F.col("best.price").alias("min_price"), F.col("best.code").alias("flight_route"),
                        F.col("best.n").alias("cheapest_rows"), "rows")
 
 

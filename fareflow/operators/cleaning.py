@@ -194,11 +194,14 @@ def modelling_rows(raw: DataFrame) -> DataFrame:
     key = [f"_key_{c}" for c in RAW_FIELDS]
     source = raw.select(*RAW_FIELDS, *[F.col(c).alias(k) for c, k in zip(RAW_FIELDS, key)])
     parsed = modelling_fields(source, keep=key)
-    # One row per distinct raw record. The parse runs below this aggregation and
-    # the filter above it, on its outputs, so Catalyst cannot copy the parse
-    # into a pushed-down predicate.
-    once = parsed.dropDuplicates(key)
-    rows = once.where(F.col("price").isNotNull() & F.col("minutes").isNotNull())
+    # One row per distinct raw record: grouping by the record and every parsed
+    # column (which the record determines) keeps the aggregation hash-based. The
+    # keep-condition refers to the group's count, so Catalyst keeps it above
+    # the aggregation instead of copying the whole parse into a pushed-down
+    # predicate below it.
+    once = parsed.groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    keep = F.when(F.col("_copies") > 0, F.col("price").isNotNull() & F.col("minutes").isNotNull())
+    rows = once.where(keep)
     rows = fill_missing(rows, ["total_stops", "company", "ticket_class", "departure_location", "arrival_location"])
     return rows.select(
         "row_id",
