@@ -8,6 +8,9 @@ request log; both reach the unit as the same eight model inputs.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from fareflow.ml import features as fx
 from fareflow.ml import models as mx
 from fareflow.operators import analytics
 from fareflow.plans.modelling import MODELLING_TABLE_SQL, modelling_table
-from fareflow.session import new_work_dir, path_exists, read_table, stable_work_dir
+from fareflow.session import list_folders, new_work_dir, path_exists, read_table, stable_work_dir
 
 FARE_MODEL = "random_forest"
 
@@ -117,11 +120,25 @@ def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
     return spark.createDataFrame(rows, "model string, mae double, adj_r2 double, rmse double, mse double, r2 double")
 
 
-def model_path(spark: SparkSession, tables_dir: str) -> str:
-    """Where the fare unit trained on ``tables_dir`` is persisted."""
+def model_root(spark: SparkSession, tables_dir: str) -> str:
+    """Folder holding the versions of the fare unit trained on ``tables_dir``."""
     return stable_work_dir(spark, "fare-model", tables_dir)
 
 
+def new_model_path(spark: SparkSession, tables_dir: str) -> str:
+    """A new version folder; names sort by training time."""
+    return f"{model_root(spark, tables_dir)}/{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_model_path(spark: SparkSession, tables_dir: str) -> str | None:
+    """The newest complete version of the fare unit, if any."""
+    root = model_root(spark, tables_dir)
+    if not path_exists(spark, root):
+        return None
+    versions = sorted(p for p in list_folders(spark, root) if path_exists(spark, f"{p}/metadata"))
+    return versions[-1] if versions else None
+
+
 def train_fare_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Clean, encode, split, scale, fit the random forest, report hold-out metrics
     and persist the whole unit (vocabularies, scaler, forest) at ``path``."""
@@ -130,11 +147,11 @@ def train_fare_model(spark: SparkSession, tables_dir: str, path: str | None = No
 
 
 def _train(spark: SparkSession, tables_dir: str, path: str | None = None):
-    path = path or model_path(spark, tables_dir)
+    path = path or new_model_path(spark, tables_dir)
     prepared = prepared_split(spark, tables_dir)
     try:
         unit = mx.fit_unit(prepared, FARE_MODEL)
-        unit.write().overwrite().save(path)
+        unit.write().save(path)
         scored = mx.predict_prepared(unit, prepared.test)
         m = analytics.regression_metrics(scored, "label", "prediction", n_features=fx.N_FEATURES).first()
         n_test = int(m["n"])
@@ -148,9 +165,10 @@ def _train(spark: SparkSession, tables_dir: str, path: str | None = None):
 
 
 def load_fare_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
-    """Load the persisted unit once, training and saving it first if absent."""
-    path = model_path(spark, tables_dir)
-    if not path_exists(spark, f"{path}/metadata"):
+    """Load the newest persisted unit once, training and saving one first if absent."""
+    path = latest_model_path(spark, tables_dir)
+    if path is None:
+        path = new_model_path(spark, tables_dir)
         _train(spark, tables_dir, path)
     return PipelineModel.load(path)
 
@@ -192,7 +210,7 @@ def model_reload_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
         test = prepared.test.select("row_id", *fx.INPUT_COLUMNS, "label", "split")
         before = mx.predict(unit, test).select("row_id", F.col("prediction").alias("predicted"))
         before = before.checkpoint(eager=True)
-        unit.write().overwrite().save(path)
+        unit.write().save(path)
         reloaded = PipelineModel.load(path)
         after = mx.predict(reloaded, test).select("row_id", F.col("prediction").alias("predicted_reloaded"))
         after = after.checkpoint(eager=True)

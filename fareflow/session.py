@@ -57,6 +57,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` (any Hadoop URI), as full paths."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()]
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
     shared checkpoint folder, so later stages and retries read the saved rows."""
@@ -71,5 +79,5 @@ def local_path(path: str) -> str:
 
 __all__ = [
     "checkpoint_root", "new_work_dir", "stable_work_dir", "table_path", "read_table",
-    "path_exists", "materialize", "local_path",
+    "path_exists", "list_folders", "materialize", "local_path",
 ]

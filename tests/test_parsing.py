@@ -105,6 +105,7 @@ def test_record_id_is_unambiguous(spark):
     assert len(set(ids)) == 4
 
 
+# Fare records below are made up for the tests.
 def raw_row(journey, price="6,266", dep="15:50\nAhmedabad", arr="21:55\nHyderabad", duration="06h 05m",
             stops="1-stop", company="AllianceAir \nFL-189\nECONOMY"):
     return ("15/01/2023", journey, company, dep, arr, duration, stops, price)

@@ -15,6 +15,7 @@ from fareflow.streaming import ingest as streams
 
 def test_statement_verdicts(spark):
     parser = spark._jsparkSession.sessionState().sqlParser()
+    # Statements made up for the test, including destructive ones that must be refused.
     cases = {
         "SELECT count(*) FROM flights": (True, None),
         "with a as (select 1 as x) select x from a": (True, None),
