@@ -2,7 +2,7 @@
 
 A fitted unit is one ``PipelineModel``: the SQL encoder (vocabularies inside),
 the min-max scaler fitted on training rows only, a vector assembler, the MLlib
-regressor and a final offset. It reads the eight model inputs of
+regressor and a final renaming stage. It reads the eight model inputs of
 :mod:`fareflow.ml.features` and adds ``prediction``; saving it saves all of
 that as one folder, and loading it restores the same predictions.
 
@@ -13,12 +13,13 @@ counterpart and are stand-ins, marked in :data:`STAND_INS`.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
+from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressionModel, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ MODEL_NAMES = ("linear", "ridge", "lasso", "decision_tree", "random_forest", "ra
 STAND_INS = {
     "randomized_forest": "random forest without bootstrap, one third of the features per split; "
                          "thresholds are the best binned ones, not random",
-    "deep_boosting": "gradient-boosted trees of depth 6, rate 0.3, 100 rounds, without the L2 leaf penalty",
+    "deep_boosting": "squared-loss boosting from the mean, depth 6, rate 0.3, 100 rounds, "
+                     "with first-order trees and no L2 leaf penalty",
 }
 
 FEATURES_VECTOR = "scaled_features"
@@ -75,17 +77,74 @@ def estimator(name: str, n_train: int, label_std: float, trees: TreeSettings | N
     if name == "randomized_forest":
         return RandomForestRegressor(numTrees=100, featureSubsetStrategy="onethird", bootstrap=False,
                                      subsamplingRate=1.0, maxDepth=t.max_depth, **tree_common)
-    if name == "gradient_boosting":
-        return GBTRegressor(maxIter=100, stepSize=0.1, maxDepth=3, subsamplingRate=1.0, lossType="squared",
-                            **tree_common)
-    if name == "deep_boosting":
-        return GBTRegressor(maxIter=100, stepSize=0.3, maxDepth=6, subsamplingRate=1.0, lossType="squared",
-                            **tree_common)
+    if name in BOOSTING:
+        return BoostedTrees(**BOOSTING[name], tree_params=tree_common)
     raise ValueError(f"unknown model {name!r}")
 
 
-def _starts_from_mean(name: str) -> bool:
-    return name in ("gradient_boosting", "deep_boosting")
+# Squared-loss boosting settings: rounds, learning rate, tree depth.
+BOOSTING = {
+    "gradient_boosting": dict(rounds=100, rate=0.1, depth=3),
+    "deep_boosting": dict(rounds=100, rate=0.3, depth=6),
+}
+
+
+@dataclass
+class BoostedTrees:
+    """Gradient boosting for squared loss that starts from the mean label.
+
+    Round 0 is a tree of depth 0 (the mean); each later round fits a regression
+    tree to the current residuals and adds it with weight ``rate``. The trees
+    are MLlib's and the result is an ordinary ``GBTRegressionModel``, so it is
+    saved and loaded like one. Every round reads the persisted training rows;
+    the running prediction is checkpointed every ``checkpoint_every`` rounds so
+    the plan and lineage stay short.
+    """
+
+    rounds: int
+    rate: float
+    depth: int
+    tree_params: dict
+    checkpoint_every: int = 10
+
+    def fit(self, train: DataFrame) -> GBTRegressionModel:
+        params = {k: v for k, v in self.tree_params.items() if k not in ("labelCol", "predictionCol")}
+        base = DecisionTreeRegressor(maxDepth=0, labelCol="label", predictionCol="_tree", **params).fit(train)
+        mean = float(train.agg(F.avg("label")).first()[0])
+        data = train.select(FEATURES_VECTOR, "label", F.lit(mean).alias("_fit")).persist()
+        trees, weights = [base], [1.0]
+        try:
+            for r in range(1, self.rounds + 1):
+                resid = data.withColumn("_residual", F.col("label") - F.col("_fit"))
+                tree = DecisionTreeRegressor(maxDepth=self.depth, labelCol="_residual", predictionCol="_tree",
+                                             **params).fit(resid)
+                nxt = tree.transform(resid).select(
+                    FEATURES_VECTOR, "label", (F.col("_fit") + self.rate * F.col("_tree")).alias("_fit"))
+                if r % self.checkpoint_every == 0:
+                    nxt = materialize(nxt)
+                else:
+                    nxt = nxt.persist()
+                    nxt.count()
+                data.unpersist()
+                data = nxt
+                trees.append(tree)
+                weights.append(self.rate)
+        finally:
+            data.unpersist()
+        return _assemble_boosted(train.sparkSession, trees, weights, self.tree_params)
+
+
+def _assemble_boosted(spark, trees, weights, params) -> GBTRegressionModel:
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    jtrees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    jweights = gateway.new_array(jvm.double, len(weights))
+    for i, (t, w) in enumerate(zip(trees, weights)):
+        jtrees[i] = t._java_obj
+        jweights[i] = float(w)
+    model = GBTRegressionModel(jvm.org.apache.spark.ml.regression.GBTRegressionModel(
+        f"boosted_{uuid.uuid4().hex[:12]}", jtrees, jweights))
+    model._transfer_params_from_java()
+    return model.setFeaturesCol(params["featuresCol"]).setPredictionCol(params["predictionCol"])
 
 
 @dataclass
@@ -131,13 +190,8 @@ def prepare(inputs: DataFrame, vocab: fx.Vocabulary, persist: bool = True) -> Pr
 def fit_unit(prepared: PreparedSplit, name: str, trees: TreeSettings | None = None) -> PipelineModel:
     """Fit one model on the prepared training rows and return the whole unit."""
     est = estimator(name, prepared.n_train, prepared.label_std, trees)
-    offset = prepared.label_mean if _starts_from_mean(name) else 0.0
-    train = prepared.train
-    if offset:
-        train = train.withColumn("label", F.col("label") - F.lit(offset))
-    model = est.fit(train)
-    finish = SQLTransformer(
-        statement=f"SELECT *, {RAW_PREDICTION} + CAST('{offset!r}' AS DOUBLE) AS prediction FROM __THIS__")
+    model = est.fit(prepared.train)
+    finish = SQLTransformer(statement=f"SELECT *, {RAW_PREDICTION} AS prediction FROM __THIS__")
     return PipelineModel(stages=[*prepared.stages, model, finish])
 
 
@@ -162,7 +216,7 @@ Fitter = Callable[[PreparedSplit], PipelineModel]
 
 
 def predict_prepared(unit: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Apply only the regressor and offset of a unit to rows that ``prepare`` has
+    """Apply only the regressor and the final stage of a unit to rows that ``prepare`` has
     already encoded and scaled."""
     for stage in unit.stages[-2:]:
         rows = stage.transform(rows)
