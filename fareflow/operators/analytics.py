@@ -76,8 +76,8 @@ def cheapest_fare_per_route_day(df: DataFrame) -> DataFrame:
     """Lowest price, a flight at that price (smallest code, NULL codes last), the
     rows at that price and all rows, per city pair and journey date.
 
-    Two aggregations and no join: rows are first counted per distinct price of
-    each group, then the group keeps the smallest price's entry.
+    Aggregations only, no join: rows are counted per group, price and flight
+    code, then per price, and the group keeps the smallest price's entry.
     """
     keys = ["departure_location", "arrival_location", "journey_date"]
     rows = (df.where(_not_null("departure_location", "arrival_location", "jrndatetime"))
@@ -271,3 +271,11 @@ def sort_rows(df: DataFrame, keys: Sequence[tuple[str, bool]]) -> DataFrame:
 def preview(df: DataFrame, order: Sequence[tuple[str, bool]], n: int = 5) -> DataFrame:
     """The first ``n`` rows in the given order: a top-k, taken per partition and merged."""
     return sort_rows(df, order).limit(n)
+
+
+def append_rows(*dfs: DataFrame) -> DataFrame:
+    """Union of frames by column name, keeping repeats."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out

@@ -105,3 +105,14 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     asked = checked.where(F.col("accepted")).select("question_id", "statement")
     return asked.join(answers, "statement", "inner").select(
         "question_id", "statement", "status", "error", "columns", "row")
+
+
+def sql_query(spark: SparkSession, tables_dir: str, sql: str) -> DataFrame:
+    """Run one caller-supplied read-only query over the ``flights`` view and return
+    its result, column names kept. Anything else is refused before it runs."""
+    statement = sql.strip().rstrip("; \t\r\n") if sql is not None else None
+    accepted, reason = classify(spark._jsparkSession.sessionState().sqlParser(), statement)
+    if not accepted:
+        raise ValueError(f"statement refused: {reason}")
+    flights_view(spark, tables_dir)
+    return spark.sql(statement)

@@ -43,16 +43,23 @@ def landed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     return reader.parquet(landing).select(*RAW_FIELDS, F.col("_metadata.file_path").alias("landed_file"))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
 def landing_to_warehouse(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
                          available_now: bool = True, interval: str | None = None,
-                         max_files_per_trigger: int | None = None) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, rocksdb_state: bool = False) -> StreamingQuery:
     """Clean landed records with the warehouse rules and append them, removing
     repeats across the whole stream.
 
     The repeat key is held in the stream's state store (one entry per distinct
     warehouse row, spread over the shuffle partitions by key); use the RocksDB
-    state store provider when that state outgrows executor memory.
+    state store provider when that state outgrows executor memory: with
+    ``rocksdb_state`` it is chosen for this session unless one is already set.
     """
+    if rocksdb_state and not spark.conf.get(STATE_STORE_CONF, None):
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     rows = cleaning.warehouse_fields(landed_stream(spark, landing, max_files_per_trigger))
     rows = rows.where(F.col("price").isNotNull())
     key = [*WAREHOUSE_COLUMNS, *cleaning.WAREHOUSE_KEY_EXTRA]
