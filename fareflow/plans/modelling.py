@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 from fareflow.functions import parsing as P
 from fareflow.operators import analytics, cleaning, profiling
 from fareflow.schemas import MODELLING_CATEGORIES, RAW_FIELDS
-from fareflow.session import read_table
+from fareflow.session import code_fingerprint, derived_table, input_fingerprint, table_path
 
 NUMERIC_COLUMNS = ("duration", "price", "daystilljourn")
 
 
 def modelling_table(spark: SparkSession, tables_dir: str, checkpoint: bool = True) -> DataFrame:
-    """The modelling table derived from the landed raw records. With ``checkpoint``
-    the parsed rows are computed once into the checkpoint folder; jobs that
-    read them several times (statistics, then bins) then do not repeat the
-    parse and the repeat-removal shuffle."""
-    return cleaning.clean_for_modelling(read_table(spark, tables_dir, "fare_landed"), checkpoint=checkpoint)
+    """The modelling table derived from the landed raw records.
+
+    It is built once per version of the raw files and of the cleaning code and
+    kept in the shared checkpoint folder, so reports, features and models scan
+    the cleaned table instead of repeating the parse and the repeat-removal
+    shuffle. ``checkpoint`` is kept for callers that pass it; the table is
+    always read from storage.
+    """
+    raw_path = table_path(tables_dir, "fare_landed")
+    key = input_fingerprint(spark, raw_path) + code_fingerprint(cleaning, P)
+    return derived_table(spark, "modelling", key,
+                         lambda: cleaning.clean_for_modelling(spark.read.parquet(raw_path), checkpoint=True))
 
 
 def clean_for_modelling(spark: SparkSession, tables_dir: str) -> DataFrame:

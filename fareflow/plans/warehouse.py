@@ -14,17 +14,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow.functions import parsing
 from fareflow.operators import analytics, cleaning, profiling
 from fareflow.schemas import WAREHOUSE_CATEGORIES, WAREHOUSE_COLUMNS
-from fareflow.session import new_work_dir, read_table
+from fareflow.session import code_fingerprint, derived_table, input_fingerprint, new_work_dir, table_path
 from fareflow.sources import warehouse as wh
 
 FLIGHTS_VIEW = "flights"
 
 
 def warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The warehouse table derived from the landed raw records."""
-    return cleaning.clean_for_warehouse(read_table(spark, tables_dir, "fare_landed"))
+    """The warehouse table derived from the landed raw records.
+
+    It is built once per version of the raw files and of the cleaning code and
+    kept in the shared checkpoint folder; every report then scans the cleaned
+    table instead of parsing and deduplicating the raw records again.
+    """
+    raw_path = table_path(tables_dir, "fare_landed")
+    key = input_fingerprint(spark, raw_path) + code_fingerprint(cleaning, parsing)
+    return derived_table(spark, "warehouse", key,
+                         lambda: cleaning.clean_for_warehouse(spark.read.parquet(raw_path)))
 
 
 def flights_view(spark: SparkSession, tables_dir: str, name: str = FLIGHTS_VIEW) -> DataFrame:

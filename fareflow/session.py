@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+TABLE_SCOPE_CONF = "spark.fareflow.tableScope"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -65,6 +69,43 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def input_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """Digest of the files under ``paths``: names, sizes and modification times.
+    Listing is metadata only; no data is read."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()
+
+
+def code_fingerprint(*modules) -> str:
+    """Digest of the source of the modules that define a derived table."""
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()
+
+
+def derived_table(spark: SparkSession, name: str, key: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A table derived from inputs, written once to the shared checkpoint folder
+    and read by every later job with the same ``key`` (fingerprint of inputs and
+    code). Each build writes to a new folder and counts only once its commit
+    marker exists, so a failed or concurrent build never exposes partial rows.
+    Setting ``spark.fareflow.tableScope`` gives a run tables of its own."""
+    root = stable_work_dir(spark, f"table-{name}", key + spark.conf.get(TABLE_SCOPE_CONF, ""))
+    if path_exists(spark, root):
+        done = sorted(p for p in list_folders(spark, root) if path_exists(spark, f"{p}/_SUCCESS"))
+        if done:
+            return spark.read.parquet(done[0])
+    path = f"{root}/{uuid.uuid4().hex}"
+    build().write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint in the
     shared checkpoint folder, so later stages and retries read the saved rows."""

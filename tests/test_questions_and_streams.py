@@ -115,7 +115,7 @@ def test_no_python_in_cleaning_plans(spark, sf0001):
 
 
 def test_warehouse_cleaning_has_one_shuffle_and_prunes_columns(spark, sf0001):
-    df = warehouse.warehouse_table(spark, sf0001)
+    df = cleaning.clean_for_warehouse(read_table(spark, sf0001, "fare_landed"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = physical_plan(df)
