@@ -47,12 +47,12 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def json_decode(df: DataFrame, value: str = "value") -> DataFrame:
-    """Parse payloads into the eight raw fields under their landed names.
-    Malformed JSON gives an all-NULL row; numbers in place of text keep their
-    digits as text; extra keys are ignored."""
+def json_decode(df: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
+    """Parse payloads into the eight raw fields under their landed names, after
+    any ``keep`` columns. Malformed JSON gives an all-NULL row; numbers in place
+    of text keep their digits as text; extra keys are ignored."""
     parsed = F.from_json(payload_text(F.col(value)), PAYLOAD_SCHEMA)
-    return df.select(*[parsed[k].alias(c) for k, c in zip(PAYLOAD_KEYS, RAW_FIELDS)])
+    return df.select(*(keep or []), *[parsed[k].alias(c) for k, c in zip(PAYLOAD_KEYS, RAW_FIELDS)])
 
 
 def payload_problem(value: Column) -> Column:

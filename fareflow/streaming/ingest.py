@@ -27,10 +27,12 @@ def feed_to_landing(spark: SparkSession, transport: Transport, landing: str, che
                     available_now: bool = True, interval: str | None = None,
                     max_per_trigger: int | None = None) -> StreamingQuery:
     """Decode each message's JSON payload into the eight raw fields and append
-    them as Parquet files under ``landing``. Bad payloads land as all-NULL rows,
-    which the cleaner later drops for lack of a price."""
-    raw = json_decode(topic_source(spark, transport, max_per_trigger))
-    writer = (raw.writeStream.format("parquet").outputMode("append")
+    them as Parquet files under ``landing``, in one folder per message day
+    (``dt=yyyy-MM-dd``) so later reads can skip days. Bad payloads land as
+    all-NULL rows, which the cleaner later drops for lack of a price."""
+    messages = topic_source(spark, transport, max_per_trigger)
+    raw = json_decode(messages.select("value", F.to_date("timestamp").alias("dt")), keep=["dt"])
+    writer = (raw.writeStream.format("parquet").outputMode("append").partitionBy("dt")
               .option("checkpointLocation", checkpoint).option("path", landing))
     return _trigger(writer, available_now, interval).start()
 
@@ -83,7 +85,7 @@ def ingest_stream(spark: SparkSession, transport: Transport, landing: str, wareh
 
 
 def incremental_files(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = 64) -> StreamingQuery:
     """Clean every newly landed file once, on its own, and append its rows.
 
     Repeats are removed within a file only (the file is part of the repeat
