@@ -227,16 +227,47 @@ def category_code_density(df: DataFrame, cols: Sequence[str], points: int = 200)
     Each column's non-NULL labels get codes 0, 1, 2, ... in sorted order; the
     density of the codes, weighted by their row counts, is then evaluated as in
     :func:`weighted_kernel_density`. Codes are ranked on the per-label count
-    table (one row per label), never on the rows. One row per column and grid
-    point: column_name, point, x, density.
+    table (one row per label), never on the rows, and all columns share one
+    pass: one aggregation counts labels, one gives each column's moments, and
+    only the per-label rows are spread over the grid. One row per column and
+    grid point: column_name, point, x, density.
     """
-    out = None
-    for c in cols:
-        counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("w"))
-        coded = counts.select((F.dense_rank().over(Window.orderBy(c)) - 1).alias("v"), "w")
-        dens = weighted_kernel_density(coded, "v", "w", points).select(F.lit(c).alias("column_name"), "*")
-        out = dens if out is None else out.unionByName(dens)
-    return out
+    from fareflow.operators.profiling import unpivot_columns
+
+    spark = df.sparkSession
+    counts = (unpivot_columns(df, cols).where(F.col("value").isNotNull())
+              .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("w")))
+    rank = F.dense_rank().over(Window.partitionBy("column_name").orderBy("value")) - 1
+    coded = counts.select("column_name", rank.cast("double").alias("v"), F.col("w").cast("double").alias("w")).persist()
+    try:
+        moments = coded.groupBy("column_name").agg(
+            F.sum("w").alias("n"), F.sum(F.col("w") * F.col("v")).alias("sx"),
+            F.sum(F.col("w") * F.col("v") * F.col("v")).alias("sxx"), F.min("v").alias("lo"),
+            F.max("v").alias("hi")).collect()
+        grids = []
+        for m in moments:
+            n = m["n"]
+            if n < 2:
+                continue
+            var = max((m["sxx"] - m["sx"] * m["sx"] / n) / (n - 1), 0.0)
+            if var == 0:
+                continue
+            b = math.sqrt(var) * n ** (-0.2)
+            lo, hi = m["lo"] - 3 * b, m["hi"] + 3 * b
+            grids.append((m["column_name"], lo, (hi - lo) / (points - 1), b, 1.0 / (n * b * math.sqrt(2 * math.pi))))
+        if not grids:
+            return spark.createDataFrame([], "column_name string, point int, x double, density double")
+        grid = spark.createDataFrame(grids, "column_name string, g_lo double, g_step double, b double, norm double")
+        spread = coded.join(F.broadcast(grid), "column_name").select(
+            "column_name", "v", "w", "g_lo", "g_step", "b", "norm",
+            F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+        x = F.col("g_lo") + F.col("point") * F.col("g_step")
+        kernel = F.col("w") * F.exp(-F.pow(x - F.col("v"), 2) / (2 * F.col("b") * F.col("b")))
+        out = spread.groupBy("column_name", "point").agg(
+            F.first(x).alias("x"), (F.sum(kernel) * F.first("norm")).alias("density"))
+        return out.select("column_name", F.col("point").cast("int").alias("point"), "x", "density").checkpoint(eager=True)
+    finally:
+        coded.unpersist()
 
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction",

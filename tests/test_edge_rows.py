@@ -92,3 +92,19 @@ def test_density_integrates_to_one(spark):
     step = rows[1].x - rows[0].x
     assert abs(sum(r.density for r in rows) * step - 1) < 0.01
     assert len(rows) == 200
+
+
+def test_category_code_density_matches_single_column_density(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    # Category labels made up for the test.
+    df = spark.createDataFrame([(s, c) for s, c in zip(["x", "y", "y", "z", "z", "z", None] * 3, "abcabca" * 3)],
+                               "stops string, company string")
+    got = {(r.column_name, r.point): (r.x, r.density) for r in analytics.category_code_density(df, ["stops", "company"]).collect()}
+    for c in ("stops", "company"):
+        counts = df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count(F.lit(1)).alias("w"))
+        coded = counts.select((F.dense_rank().over(Window.orderBy(c)) - 1).alias("v"), "w")
+        for r in analytics.weighted_kernel_density(coded, "v", "w").collect():
+            x, d = got[(c, r.point)]
+            assert abs(x - r.x) < 1e-9 and abs(d - r.density) < 1e-12
