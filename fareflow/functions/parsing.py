@@ -206,8 +206,13 @@ def arrival_with_rollover(dep: Column, minutes: Column, clock: Column | str,
 
 
 def minutes_between(start: Column, end: Column) -> Column:
-    """Whole minutes from ``start`` to ``end`` (both wall-clock timestamps)."""
-    return F.timestamp_diff("MINUTE", start, end).try_cast("int")
+    """Whole minutes from ``start`` to ``end`` (both wall-clock timestamps without
+    zone), from calendar days, hours and minutes only, so the session time
+    zone and its daylight-saving shifts play no part."""
+    def of_day(ts: Column) -> Column:
+        return F.hour(ts) * 60 + F.minute(ts)
+    days = F.datediff(end.cast("date"), start.cast("date"))
+    return (days * 1440 + of_day(end) - of_day(start)).try_cast("int")
 
 
 def days_till_journey(dep: Column, booking: _dt.date = BOOKING_DATE) -> Column:

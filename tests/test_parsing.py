@@ -140,3 +140,16 @@ def test_modelling_backfills_duration_from_arrival_clock(spark):
                                 ", ".join(f"{c} string" for c in RAW_FIELDS))
     r = cleaning.modelling_rows(raw).collect()[0]
     assert r.duration == round(100 / 60, 2) and r.journey_time == "Evening" and r.arrival_time == "Night"
+
+
+def test_minutes_ignore_daylight_saving(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2023, 3, 12, 1, 30), dt.datetime(2023, 3, 12, 3, 30))],
+                                   "a timestamp_ntz, b timestamp_ntz")
+        r = df.select(P.minutes_between(F.col("a"), F.col("b")), P.day_part(F.col("b")),
+                      P.add_minutes(F.col("a"), F.lit(60))).first()
+        assert (r[0], r[1], r[2]) == (120, "Night", dt.datetime(2023, 3, 12, 2, 30))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
