@@ -215,6 +215,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return (days * 1440 + of_day(end) - of_day(start)).try_cast("int")
 
 
+def minutes_to_hours(c: Column | str, places: int = 2) -> Column:
+    """Whole minutes as hours rounded to ``places`` (exact minutes never tie)."""
+    return F.round(_col(c) / 60.0, places)
+
+
 def days_till_journey(dep: Column, booking: _dt.date = BOOKING_DATE) -> Column:
     """Calendar days from the booking day to the departure day; may be negative."""
     return F.datediff(dep.cast("date"), F.lit(booking))

@@ -205,7 +205,7 @@ def modelling_rows(raw: DataFrame) -> DataFrame:
     rows = fill_missing(rows, ["total_stops", "company", "ticket_class", "departure_location", "arrival_location"])
     return rows.select(
         "row_id",
-        F.round(F.col("minutes") / 60.0, 2).alias("duration"),
+        P.minutes_to_hours("minutes").alias("duration"),
         *MODELLING_COLUMNS[2:],
     )
 
