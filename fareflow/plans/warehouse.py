@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fareflow.functions import parsing
 from fareflow.operators import analytics, cleaning, profiling
 from fareflow.schemas import WAREHOUSE_CATEGORIES, WAREHOUSE_COLUMNS
-from fareflow.session import code_fingerprint, derived_table, input_fingerprint, new_work_dir, table_path
+from fareflow.session import code_fingerprint, derived_table, input_fingerprint, new_work_dir, spread, table_path
 from fareflow.sources import warehouse as wh
 
 FLIGHTS_VIEW = "flights"
@@ -33,7 +33,7 @@ def warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw_path = table_path(tables_dir, "fare_landed")
     key = input_fingerprint(spark, raw_path) + code_fingerprint(cleaning, parsing)
     return derived_table(spark, "warehouse", key,
-                         lambda: cleaning.clean_for_warehouse(spark.read.parquet(raw_path)))
+                         lambda: cleaning.clean_for_warehouse(spread(spark.read.parquet(raw_path))))
 
 
 def flights_view(spark: SparkSession, tables_dir: str, name: str = FLIGHTS_VIEW) -> DataFrame:
