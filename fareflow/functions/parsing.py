@@ -215,6 +215,11 @@ def minutes_between(start: Column, end: Column) -> Column:
     return (days * 1440 + of_day(end) - of_day(start)).try_cast("int")
 
 
+def backfill_duration(minutes: Column, dep: Column, arr: Column) -> Column:
+    """Known flight minutes, else arrival minus departure in whole minutes."""
+    return F.coalesce(minutes, minutes_between(dep, arr))
+
+
 def minutes_to_hours(c: Column | str, places: int = 2) -> Column:
     """Whole minutes as hours rounded to ``places`` (exact minutes never tie)."""
     return F.round(_col(c) / 60.0, places)

@@ -145,7 +145,7 @@ def modelling_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         "_arrival", P.arrival_with_rollover(F.col("_departure"), F.col("_raw_minutes"), F.col("_same_day"),
                                             clock_is_timestamp=True))
     dep = F.col("_departure")
-    minutes = F.coalesce(F.col("_raw_minutes"), P.minutes_between(dep, F.col("_arrival")))
+    minutes = P.backfill_duration(F.col("_raw_minutes"), dep, F.col("_arrival"))
     return arrived.select(
         *keep,
         "row_id",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fareflow.ml import features as fx
 from fareflow.ml import models as mx
 from fareflow.operators import analytics
+from fareflow.operators.joins import attach_predictions
 from fareflow.plans.modelling import MODELLING_TABLE_SQL, modelling_table
 from fareflow.session import list_folders, new_work_dir, path_exists, read_table, stable_work_dir
 
@@ -191,7 +192,7 @@ def actual_vs_predicted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean actual and predicted fare per duration on the test rows, with a 95%
     normal band for the mean prediction (NULL when fewer than two rows)."""
     test = feature_rows(spark, tables_dir).where(F.col("split") == "test").select("row_id", "duration", "price")
-    joined = test.join(test_predictions(spark, tables_dir), "row_id", "inner")
+    joined = attach_predictions(test, test_predictions(spark, tables_dir), "row_id")
     g = joined.groupBy("duration").agg(
         F.count(F.lit(1)).alias("rows"), F.avg("price").alias("mean_price"),
         F.avg("prediction").alias("mean_predicted"), F.stddev_samp("prediction").alias("_sd"))
