@@ -80,28 +80,27 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     checked = check_generated_sql(spark, tables_dir)
     flights_view(spark, tables_dir)
     accepted = checked.where(F.col("accepted")).select("statement").distinct()
-    parts = []
+    meta, parts = [], []
     for row in accepted.toLocalIterator():
         stmt = row["statement"]
         try:
             result = spark.sql(stmt)
         except AnalysisException as e:
-            err = str(e).split("\n", 1)[0][:500]
-            parts.append(spark.createDataFrame(
-                [(stmt, "error", err, None, None)],
-                "statement string, status string, error string, columns array<string>, row string"))
+            meta.append((stmt, "error", str(e).split("\n", 1)[0][:500], None))
             continue
         cols = result.columns
-        rows = result.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("row"))
-        parts.append(rows.select(F.lit(stmt).alias("statement"), F.lit("ok").alias("status"),
-                                 F.lit(None).cast("string").alias("error"),
-                                 F.array(*[F.lit(c) for c in cols]).alias("columns"), "row"))
-    if not parts:
-        return spark.createDataFrame([], "question_id bigint, statement string, status string, error string, "
-                                         "columns array<string>, row string")
-    answers = parts[0]
-    for p in parts[1:]:
-        answers = answers.unionByName(p)
+        meta.append((stmt, "ok", None, cols))
+        parts.append(result.select(F.lit(stmt).alias("statement"),
+                                   F.to_json(F.struct(*[F.col(f"`{c}`") for c in cols])).alias("row")))
+    statements = spark.createDataFrame(
+        meta, "statement string, status string, error string, columns array<string>")
+    if parts:
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        answers = statements.join(rows, "statement", "left")
+    else:
+        answers = statements.withColumn("row", F.lit(None).cast("string"))
     asked = checked.where(F.col("accepted")).select("question_id", "statement")
     return asked.join(answers, "statement", "inner").select(
         "question_id", "statement", "status", "error", "columns", "row")

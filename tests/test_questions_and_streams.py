@@ -149,3 +149,10 @@ def test_value_shares_sum_to_100(spark, sf001):
 def test_warehouse_columns(spark, sf0001):
     assert tuple(warehouse.warehouse_table(spark, sf0001).columns) == WAREHOUSE_COLUMNS
     assert tuple(feed.json_decode(read_table(spark, sf0001, "fare_feed")).columns) == RAW_FIELDS
+
+
+def test_every_accepted_question_gets_an_answer_row(spark, sf0001):
+    answers = questions.answer_questions(spark, sf0001)
+    checked = questions.check_generated_sql(spark, sf0001)
+    accepted = {r.question_id for r in checked.where("accepted").collect()}
+    assert {r.question_id for r in answers.select("question_id").collect()} == accepted
