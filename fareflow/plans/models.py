@@ -104,18 +104,28 @@ def fit_deep_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_and_predict(spark, tables_dir, "deep_boosting")
 
 
-def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = mx.MODEL_NAMES) -> DataFrame:
+def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = mx.MODEL_NAMES,
+                   parallelism: int = 4) -> DataFrame:
     """All models fitted on one persisted split; hold-out errors side by side.
-    Only adjusted R² is rounded (6 places), from the unrounded R²."""
+    Only adjusted R² is rounded (6 places), from the unrounded R².
+
+    Up to ``parallelism`` fits run at once from driver threads, as MLlib's own
+    model selection does, so small fits use the cores a large one leaves idle.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     prepared = prepared_split(spark, tables_dir)
-    rows = []
+
+    def evaluate(name: str) -> tuple:
+        unit = mx.fit_unit(prepared, name)
+        m = analytics.regression_metrics(mx.predict_prepared(unit, prepared.test), "label", "prediction",
+                                         n_features=fx.N_FEATURES, rounded=False).first()
+        adj = 1 - (1 - m["r2"]) * (m["n"] - 1) / (m["n"] - fx.N_FEATURES - 1)
+        return (name, float(m["mae"]), round(adj, 6), float(m["rmse"]), float(m["mse"]), float(m["r2"]))
+
     try:
-        for name in names:
-            unit = mx.fit_unit(prepared, name)
-            m = analytics.regression_metrics(mx.predict_prepared(unit, prepared.test), "label", "prediction",
-                                             n_features=fx.N_FEATURES, rounded=False).first()
-            adj = 1 - (1 - m["r2"]) * (m["n"] - 1) / (m["n"] - fx.N_FEATURES - 1)
-            rows.append((name, float(m["mae"]), round(adj, 6), float(m["rmse"]), float(m["mse"]), float(m["r2"])))
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            rows = list(pool.map(evaluate, names))
     finally:
         prepared.unpersist()
     return spark.createDataFrame(rows, "model string, mae double, adj_r2 double, rmse double, mse double, r2 double")
