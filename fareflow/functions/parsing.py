@@ -25,7 +25,7 @@ _DIGITS = r"^[0-9]+\z"
 _CLOCK = r"^([0-9]{2}):([0-9]{2})\z"
 
 # Day-part labels by 6-hour bucket of the hour, [0,6) first.
-NOTEBOOK_DAY_PARTS = ("Night", "Morning", "Afternoon", "Evening")
+MODELLING_DAY_PARTS = ("Night", "Morning", "Afternoon", "Evening")
 MODEL_DAY_PARTS = ("Early Morning", "Morning", "Mid Day", "Night")
 
 # Modelling parser: accepted journey-date layouts, tried in this order, as
@@ -230,7 +230,7 @@ def days_till_journey(dep: Column, booking: _dt.date = BOOKING_DATE) -> Column:
     return F.datediff(dep.cast("date"), F.lit(booking))
 
 
-def day_part(ts: Column, labels: tuple[str, ...] = NOTEBOOK_DAY_PARTS) -> Column:
+def day_part(ts: Column, labels: tuple[str, ...] = MODELLING_DAY_PARTS) -> Column:
     """Label of the 6-hour bucket holding the hour of ``ts``."""
     return F.get(F.array(*[F.lit(x) for x in labels]), F.floor(F.hour(ts) / 6).cast("int"))
 

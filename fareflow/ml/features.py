@@ -97,7 +97,7 @@ def encoder(vocab: Vocabulary) -> SQLTransformer:
 def inputs_from_modelling(df: DataFrame) -> DataFrame:
     """Model inputs from modelling-table rows. The modelling day part is mapped to
     the model's labels by bucket position, never by name."""
-    to_model = F.create_map(*[x for a, b in zip(P.NOTEBOOK_DAY_PARTS, P.MODEL_DAY_PARTS) for x in (F.lit(a), F.lit(b))])
+    to_model = F.create_map(*[x for a, b in zip(P.MODELLING_DAY_PARTS, P.MODEL_DAY_PARTS) for x in (F.lit(a), F.lit(b))])
     return df.select(
         "*",
         F.col("duration").alias("hours"),

@@ -1,7 +1,7 @@
 """Generated SQL from the ask-in-English page: vet it, then answer it on Spark.
 
 Only exactly one read-only query (``SELECT`` or ``WITH ... SELECT``) may run.
-Statements are judged by Spark's own SQL parser, which lives in the driver's
+Statements are classified by Spark's own SQL parser, which lives in the driver's
 session; the question log is first reduced to its distinct statements on the
 cluster, so the driver parses each distinct text once and never sees the log
 itself. This limits accidents; it is not a sandbox (an accepted query can still
@@ -18,7 +18,7 @@ from fareflow.operators.joins import join_small
 from fareflow.plans.warehouse import flights_view
 from fareflow.session import read_table
 
-VERDICT_SCHEMA = "statement string, accepted boolean, reason string"
+CLASSIFICATION_SCHEMA = "statement string, accepted boolean, reason string"
 
 
 def statement_text(c):
@@ -49,22 +49,22 @@ def classify(parser, statement: str | None) -> tuple[bool, str | None]:
     return True, None
 
 
-def judge_statements(spark: SparkSession, statements: DataFrame) -> DataFrame:
-    """Verdicts for the distinct values of a ``statement`` column."""
+def classify_statements(spark: SparkSession, statements: DataFrame) -> DataFrame:
+    """Classes for the distinct values of a ``statement`` column."""
     parser = spark._jsparkSession.sessionState().sqlParser()
-    verdicts = []
+    classes = []
     for row in statements.select("statement").distinct().toLocalIterator():
         accepted, reason = classify(parser, row["statement"])
-        verdicts.append((row["statement"], accepted, reason))
-    return spark.createDataFrame(verdicts, VERDICT_SCHEMA)
+        classes.append((row["statement"], accepted, reason))
+    return spark.createDataFrame(classes, CLASSIFICATION_SCHEMA)
 
 
 def check_generated_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per logged question: cleaned statement, whether it may run, and why not."""
     questions = read_table(spark, tables_dir, "sql_questions").select(
         "question_id", statement_text(F.col("generated_sql")).alias("statement"))
-    verdicts = judge_statements(spark, questions)
-    joined = join_small(questions, verdicts.withColumnRenamed("statement", "_s"),
+    classes = classify_statements(spark, questions)
+    joined = join_small(questions, classes.withColumnRenamed("statement", "_s"),
                         questions["statement"].eqNullSafe(F.col("_s")), "left")
     return joined.select("question_id", "statement", "accepted", "reason")
 

@@ -13,7 +13,7 @@ from fareflow.sources import feed
 from fareflow.streaming import ingest as streams
 
 
-def test_statement_verdicts(spark):
+def test_statement_classes(spark):
     parser = spark._jsparkSession.sessionState().sqlParser()
     # Statements made up for the test, including destructive ones that must be refused.
     cases = {
