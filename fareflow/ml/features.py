@@ -69,6 +69,21 @@ def _code_sql(col: str, labels: tuple[str, ...], missing_code: int | None) -> st
     return f"CAST(coalesce({pos}, {fallback}) AS DOUBLE)"
 
 
+def position_code(c: str, labels: tuple[str, ...] | list[str], missing: str | None = MISSING) -> Column:
+    """Position from 0 of ``c`` in an ordered label list, as a double; a label
+    absent from the list (or NULL) takes the position of ``missing``. Serves
+    both ordered codes (stops, class) and sorted label codes (cities, day part)."""
+    labels = tuple(labels)
+    return F.expr(_code_sql(f"`{c}`", labels, labels.index(missing) if missing in labels else None))
+
+
+def one_hot(c: str, labels: tuple[str, ...] | list[str], missing: str = MISSING) -> list[Column]:
+    """One 0/1 indicator per label, none dropped; NULL counts as ``missing`` and
+    an unknown label sets no indicator."""
+    value = F.coalesce(F.col(c), F.lit(missing))
+    return [(value == F.lit(x)).cast("double").alias(f"{c}_{i}") for i, x in enumerate(labels)]
+
+
 def features_sql(vocab: Vocabulary) -> str:
     """SQL expression of the unscaled 17-slot array; NULL when hours, lead days or
     day part is missing."""

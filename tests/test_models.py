@@ -110,3 +110,17 @@ def test_actual_vs_predicted_band(spark, sf0001):
             assert r.band_low <= r.mean_predicted <= r.band_high
         else:
             assert r.band_low is None and r.band_high is None
+
+
+def test_column_encoders_agree_with_the_unit_encoder(spark, sf0001):
+    v = vocab(spark, sf0001)
+    # Labels made up for the test, including unknown and NULL ones.
+    df = spark.createDataFrame([("ECONOMY", "Delhi", "SpiceJet"), ("economy", "Other", "Other"), (None, None, None)],
+                               "ticket_class string, city string, company string")
+    rows = df.select(fx.position_code("ticket_class", v.labels["ticket_class"]).alias("cls"),
+                     fx.position_code("city", v.labels["city"]).alias("city"),
+                     *fx.one_hot("company", v.labels["company"])).collect()
+    assert (rows[0].cls, rows[0].city) == (1.0, 3.0) and (rows[1].cls, rows[1].city) == (0.0, 6.0)
+    assert list(rows[0])[2:] == [1.0 if x == "SpiceJet" else 0.0 for x in v.labels["company"]]
+    assert sum(list(rows[1])[2:]) == 0.0
+    assert list(rows[2])[2:] == [1.0 if x == "Missing" else 0.0 for x in v.labels["company"]]
