@@ -46,7 +46,9 @@ class TreeSettings:
     max_depth: int = 30
     max_bins: int = 128
     seed: int = 1
-    max_memory_mb: int = 512
+    # Bin statistics gathered per pass; larger means fewer passes but bigger
+    # task results arriving at the driver at once.
+    max_memory_mb: int = 256
 
 
 def estimator(name: str, n_train: int, label_std: float, trees: TreeSettings | None = None):
