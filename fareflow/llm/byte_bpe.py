@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from collections import defaultdict
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -27,7 +28,7 @@ from fareflow.session import table_path
 #: How the published byte-level vocabularies cut a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Entries a task remembers before it starts afresh; bounds memory alone.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 800_000
 PAIRS_KEPT = 1_000_000
 #: Above every merge rank.
 NEVER = 1 << 40
@@ -40,7 +41,8 @@ class Vocabulary:
         self.ranks = ranks
         self.longest = max(map(len, ranks))
         self.tokens = {i: t for t, i in ranks.items()}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        self.after: dict[bytes, dict[bytes, bool]] = defaultdict(dict)
+        self.known_pairs = 0
 
     def merge(self, data: bytes) -> list[bytes]:
         """``data`` merged by definition: the neighbours of lowest joint rank first, leftmost first."""
@@ -59,11 +61,42 @@ class Vocabulary:
     def neighbours(self, left: bytes, right: bytes) -> bool:
         """Whether the two tokens are the encoding of their joint bytes. With nothing
         on the left: whether merging the token's bytes gives the token."""
-        if len(self.pairs) >= PAIRS_KEPT:
-            self.pairs.clear()
-        ok = self.pairs[left, right] = self.merge(left + right) == ([left, right] if left else [right])
+        if self.known_pairs >= PAIRS_KEPT:
+            self.after, self.known_pairs = defaultdict(dict), 0
+        self.known_pairs += 1
+        ok = self.after[left][right] = self.merge(left + right) == ([left, right] if left else [right])
         return ok
 
+    def extend(self, data: bytes, last: list[bytes], stop: int) -> None:
+        """Add to ``last``, the last token of each prefix of ``data``, up to ``stop`` bytes."""
+        ranks, after, longest = self.ranks, self.after, self.longest
+        follow = [after[token] for token in last]
+        for end in range(len(last), stop + 1):
+            for start in range(end - 1, max(end - longest, 0) - 1, -1):
+                token = data[start:end]
+                if token in ranks:
+                    ok = follow[start].get(token)
+                    if ok or ok is None and self.neighbours(last[start], token):
+                        last.append(token)
+                        follow.append(after[token])
+                        break
+            else:
+                raise ValueError(f"byte {data[end - 1]} is not in the vocabulary")
+
+    def ids(self, last: list[bytes]) -> list[int]:
+        """Token ids by walking back through the last tokens."""
+        found, end = [], len(last) - 1
+        while end:
+            found.append(self.ranks[last[end]])
+            end -= len(last[end])
+        return found[::-1]
+
+    def encode(self, data: bytes) -> list[int]:
+        """Ids of a piece."""
+        last = [b""]
+        self.extend(data, last, len(data))
+        return self.ids(last)
+
 
 class PrefixTable:
     """The encoding of one piece, kept as the last token of each of its prefixes."""
@@ -73,24 +106,10 @@ class PrefixTable:
         self.last: list[bytes] = [b""]
         self.append(data)
 
-    def _last_token(self, end: int) -> bytes:
-        data, last, ranks = self.data, self.last, self.vocabulary.ranks
-        known = self.vocabulary.pairs.get
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = data[start:end]
-            if token in ranks:
-                left = last[start]
-                ok = known((left, token))
-                if ok or ok is None and self.vocabulary.neighbours(left, token):
-                    return token
-        raise ValueError(f"byte {data[end - 1]} is not in the vocabulary")
-
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what the table holds so far stays valid."""
-        start = len(self.data)
         self.data += more
-        for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+        self.vocabulary.extend(self.data, self.last, len(self.data))
 
     def replace(self, start: int, stop: int, new: bytes) -> None:
         """Put ``new`` in place of bytes ``start`` to ``stop``. Prefixes before the
@@ -100,7 +119,7 @@ class PrefixTable:
         self.data = self.data[:start] + new + self.data[stop:]
         self.last, same = old[:start + 1], 0
         for end in range(start + 1, len(self.data) + 1):
-            self.last.append(self._last_token(end))
+            self.vocabulary.extend(self.data, self.last, end)
             same = same + 1 if end > start + len(new) and self.last[end] == old[end - shift] else 0
             if same >= self.vocabulary.longest:
                 self.last += old[end - shift + 1:]
@@ -108,11 +127,7 @@ class PrefixTable:
 
     def ids(self) -> list[int]:
         """The piece's token ids."""
-        found, end = [], len(self.data)
-        while end:
-            found.append(self.vocabulary.ranks[self.last[end]])
-            end -= len(self.last[end])
-        return found[::-1]
+        return self.vocabulary.ids(self.last)
 
 
 @lru_cache(maxsize=2)
@@ -129,7 +144,7 @@ def codec(rank_lines: bytes, pattern: str) -> tuple[Callable[[str], bytes], Call
                 known.clear()
             data = piece.encode()
             whole = vocabulary.ranks.get(data)  # a piece that is an entry is that entry, merged or not
-            ids = np.array(PrefixTable(vocabulary, data).ids() if whole is None else [whole], "<u4").tobytes()
+            ids = np.array(vocabulary.encode(data) if whole is None else [whole], "<u4").tobytes()
             known[piece] = ids
         return ids
 
