@@ -111,6 +111,8 @@ class Page(HTMLParser):
                 if around not in INLINE:
                     break
         at = self.open[-1][1]
+        if tag in ("html", "body"):  # optional in HTML, so they are no nodes
+            return
         if tag in VOID:
             self.run.append(" " if tag == "br" else "")
             return
@@ -157,19 +159,18 @@ def parse_page(html: str) -> Page:
     return page
 
 
-def node_features(page: Page, named: bool = True) -> np.ndarray:
-    """A row per node. Its names count with those of the nodes around it. Without
-    ``named``, as if no tag or attribute named anything."""
+def node_features(page: Page, named: bool = True, deeper: int = 0) -> np.ndarray:
+    """A row per node. The last value says what the nearest name on or above it speaks
+    of: 1 an article, -1 what surrounds one. Without ``named``, as if nothing had a name. ``deeper`` adds to every node's depth."""
     total = max(1, page.nodes[0].chars)
-    article, around = [0] * len(page.nodes), [0] * len(page.nodes)
+    says = [0] * len(page.nodes)
     for at, node in enumerate(page.nodes[1:], 1):
-        article[at] = article[node.parent] + len(node.words & ARTICLE_WORDS)
-        around[at] = around[node.parent] + len(node.words & AROUND_WORDS)
+        says[at] = -1 if node.words & AROUND_WORDS else 1 if node.words & ARTICLE_WORDS else says[node.parent]
     return np.array([(
         math.log1p(n.chars), n.chars / total, n.link_chars / max(1, n.chars), n.tags / max(1, n.chars) * 100,
-        n.chars / max(1, n.blocks), n.stops / max(1, n.chars) * 100, n.depth, n.sibling,
+        n.chars / max(1, n.blocks), n.stops / max(1, n.chars) * 100, n.depth + deeper, n.sibling,
         page.nodes[n.parent].children if n.parent >= 0 else 1, n.children,
-        named * article[at], named * around[at]) for at, n in enumerate(page.nodes)])
+        named * says[at]) for at, n in enumerate(page.nodes)])
 
 
 def with_insert(html: str, page: Page) -> str:
@@ -248,7 +249,9 @@ def fit_trees(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
             page = parse_page(html)
             if (labels := landmark_labels(page)) is not None:
                 more = parse_page(with_insert(html, page))
-                rows = np.vstack([node_features(page), node_features(page, named=False), node_features(more)])
+                deeper = len(html) % 5  # layouts wrap the same article in more or fewer elements
+                rows = np.vstack([node_features(page, True, deeper), node_features(page, False, deeper),
+                                  node_features(more, True, deeper)])
                 yield pa.RecordBatch.from_pydict({
                     "label": np.concatenate([labels, labels, landmark_labels(more)]), "row": rows.tolist()})
 
@@ -261,6 +264,7 @@ def fit_trees(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
 
 def kept_nodes(page: Page, log_odds: np.ndarray) -> np.ndarray:
     """The likeliest choice of nodes in which nothing below a node that is out is in."""
+    log_odds = np.where([node.parent < 0 for node in page.nodes], 1e6, log_odds)  # the page itself stays
     taken, left = -np.logaddexp(0, -log_odds), -np.logaddexp(0, log_odds)
     best_in, all_out = taken.copy(), left.copy()
     for at in range(len(page.nodes) - 1, 0, -1):
