@@ -28,8 +28,6 @@ N_FEATURES = 17
 MISSING = "Missing"
 # Fields of the vocabulary table, in the order the features use them.
 VOCAB_FIELDS = ("total_stops", "ticket_class", "city", "company", "day_part")
-# Bound on the vocabulary table's rows; it is a fixed list of labels.
-MAX_VOCAB_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -44,10 +42,8 @@ class Vocabulary:
 
 
 def load_vocabulary(vocab: DataFrame) -> Vocabulary:
-    """Read the ``(field, code, label)`` table, checking it is a small fixed list."""
-    rows = vocab.select("field", "code", "label").limit(MAX_VOCAB_ROWS + 1).collect()
-    if len(rows) > MAX_VOCAB_ROWS:
-        raise ValueError(f"vocabulary has more than {MAX_VOCAB_ROWS} rows")
+    """Read the ``(field, code, label)`` table, a fixed list of labels."""
+    rows = vocab.select("field", "code", "label").collect()
     out: dict[str, dict[int, str]] = {}
     for r in rows:
         out.setdefault(r["field"], {})[int(r["code"])] = r["label"]

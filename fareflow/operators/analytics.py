@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions import parsing as P
-from fareflow.operators.joins import join_small
 
 
 def _not_null(*cols: str):
@@ -131,7 +130,7 @@ def box_stats(df: DataFrame, by: str, value: str = "price") -> DataFrame:
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     v = F.col(value)
     inside = (v >= lo) & (v <= hi)
-    joined = join_small(counts, quart.withColumnRenamed(by, "_g"), counts[by].eqNullSafe(F.col("_g"))).drop("_g")
+    joined = counts.join(quart.withColumnRenamed(by, "_g"), counts[by].eqNullSafe(F.col("_g"))).drop("_g")
     whiskers = joined.groupBy(by).agg(
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),

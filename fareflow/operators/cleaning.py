@@ -170,14 +170,16 @@ def frequent_values(df: DataFrame, c: str, threshold: float) -> list:
     try:
         total = counts.agg(F.sum("n")).first()[0] or 0
         rows = (counts.where(F.col("n") * frac.denominator >= F.lit(frac.numerator * total))
-                .select(c).limit(int(1 / frac) + 1 if frac > 0 else 1_000_000).collect())
+                .select(c).collect())
     finally:
         counts.unpersist()
     return [r[0] for r in rows]
 
 
 def collapse_rare(df: DataFrame, c: str, threshold: float = 0.005, into: str = "1-stop") -> DataFrame:
-    """Replace values of ``c`` whose share of rows is strictly below ``threshold``."""
+    """Replace values of ``c`` whose share of rows is strictly below ``threshold``; none is at 0."""
+    if threshold <= 0:
+        return df
     keep = frequent_values(df, c, threshold)
     non_null = [v for v in keep if v is not None]
     col = F.col(c)

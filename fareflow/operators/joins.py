@@ -1,26 +1,8 @@
-"""Joins of a large table with a small one."""
+"""Joins of rows with what was derived from them."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-# Row bound under which a side is broadcast to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than that many."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def join_small(big: DataFrame, small: DataFrame, on: str | list[str] | Column, how: str = "inner",
-               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only after checking its
-    row count; beyond the bound both sides are shuffled on the key, where
-    adaptive execution can still split skewed partitions."""
-    side = F.broadcast(small) if is_small(small, max_rows) else small
-    return big.join(side, on, how)
+from pyspark.sql import DataFrame
 
 
 def attach_predictions(df: DataFrame, predictions: DataFrame, key: str = "row_id") -> DataFrame:

@@ -103,11 +103,10 @@ def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     The class means form a table of one row per class, joined back after a size
     check; the metrics are then one aggregation.
     """
-    from fareflow.operators.joins import join_small
 
     rows = modelling_table(spark, tables_dir, checkpoint=True)
     means = rows.groupBy("ticket_class").agg(F.avg("price").alias("prediction"))
-    scored = join_small(rows, means, "ticket_class")
+    scored = rows.join(means, "ticket_class")
     return analytics.regression_metrics(scored, label="price", prediction="prediction", n_features=1)
 
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from fareflow.operators.joins import join_small
 from fareflow.plans.warehouse import flights_view
 from fareflow.session import read_table
 
@@ -64,8 +63,8 @@ def check_generated_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     questions = read_table(spark, tables_dir, "sql_questions").select(
         "question_id", statement_text(F.col("generated_sql")).alias("statement"))
     classes = classify_statements(spark, questions)
-    joined = join_small(questions, classes.withColumnRenamed("statement", "_s"),
-                        questions["statement"].eqNullSafe(F.col("_s")), "left")
+    joined = questions.join(classes.withColumnRenamed("statement", "_s"),
+                            questions["statement"].eqNullSafe(F.col("_s")), "left")
     return joined.select("question_id", "statement", "accepted", "reason")
 
 
@@ -86,7 +85,7 @@ def answer_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
         try:
             result = spark.sql(stmt)
         except AnalysisException as e:
-            meta.append((stmt, "error", str(e).split("\n", 1)[0][:500], None))
+            meta.append((stmt, "error", str(e), None))
             continue
         cols = result.columns
         meta.append((stmt, "ok", None, cols))

@@ -85,7 +85,7 @@ def ingest_stream(spark: SparkSession, transport: Transport, landing: str, wareh
 
 
 def incremental_files(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
-                      available_now: bool = True, max_files_per_trigger: int | None = 64) -> StreamingQuery:
+                      available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Clean every newly landed file once, on its own, and append its rows.
 
     Repeats are removed within a file only (the file is part of the repeat
