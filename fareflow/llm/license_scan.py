@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.llm.batches import TEXTS_AT_ONCE, map_texts
+from fareflow.llm.decontamination import words_of
 from fareflow.session import materialize
 
 #: How files state common licences: SPDX id, then a notice or the telling part of the text.
@@ -48,24 +49,23 @@ TEMPLATES = (
 #: Least cosine similarity at which a passage states a template's licence.
 MIN_SIMILARITY = 0.7
 #: Only passages with one of these words can state a licence.
-_CUE = re.compile(r"licen[sc]|permission is|permitted|redistribut|copyright", re.IGNORECASE)
-_WORDS = re.compile(r"[a-z]+|\d+(?:\.\d+)*").findall
+_CUE = re.compile(r"licen[sc]|permission is|permitted|redistribut|copyright").search
 
 
-def terms(text: str) -> Counter:
-    return Counter(_WORDS(text.lower()))
+def terms(text: str) -> Counter[bytes]:
+    return Counter(words_of(text))
 
 
 def passages(text: str) -> Iterator[str]:
     """Each line with a cue word, and each longer paragraph around one."""
-    for paragraph in re.split(r"\n[^\S\n]*\n", text) if _CUE.search(text) else ():
-        lines = [line for line in paragraph.split("\n") if _CUE.search(line)]
+    for paragraph in re.split(r"\n[^\S\n]*\n", text) if _CUE(text.lower()) else ():
+        lines = [line for line in paragraph.split("\n") if _CUE(line.lower())]
         yield from lines
         if lines and "\n" in paragraph.strip():
             yield paragraph
 
 
-def term_weights(files: DataFrame, text_col: str) -> dict[str, float]:
+def term_weights(files: DataFrame, text_col: str) -> dict[bytes, float]:
     """Inverse document frequency, over all files, of every word in the templates.
 
     Tasks send one count per template word, so shuffle and result have a fixed size.
@@ -77,20 +77,20 @@ def term_weights(files: DataFrame, text_col: str) -> dict[str, float]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 for text in batch.column(0).slice(at, TEXTS_AT_ONCE).to_pylist():
-                    seen[""] += 1
-                    seen.update(known.intersection(_WORDS((text or "").lower())))
+                    seen[b""] += 1
+                    seen.update(known.intersection(words_of(text or "")))
         yield pa.RecordBatch.from_pydict({"word": list(seen), "n": list(seen.values())})
 
-    found = dict((files.select(text_col).mapInArrow(count, "word string, n long")
-                  .groupBy("word").agg(F.sum("n"))).toArrow().to_pandas().itertuples(index=False, name=None))
-    return {w: math.log((1 + found.get("", 0)) / (1 + found.get(w, 0))) + 1 for w in words}
+    found = {bytes(r.word): r.n for r in files.select(text_col).mapInArrow(count, "word binary, n long")
+             .groupBy("word").agg(F.sum("n").alias("n")).collect()}
+    return {w: math.log((1 + found.get(b"", 0)) / (1 + found.get(w, 0))) + 1 for w in words}
 
 
-def matcher(weights: dict[str, float], min_similarity: float) -> Callable[[str], tuple]:
+def matcher(weights: dict[bytes, float], min_similarity: float) -> Callable[[str], tuple]:
     """The function from a text to its closest licence and the similarity."""
     unseen = max(weights.values())
 
-    def vector(text: str) -> tuple[dict[str, float], float]:
+    def vector(text: str) -> tuple[dict[bytes, float], float]:
         found = {w: n * weights.get(w, unseen) for w, n in terms(text).items()}
         return found, math.sqrt(sum(v * v for v in found.values()))
 
