@@ -14,7 +14,6 @@ counterpart and are stand-ins, marked in :data:`STAND_INS`.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -44,7 +43,8 @@ RAW_PREDICTION = "_raw_prediction"
 @dataclass
 class TreeSettings:
     max_depth: int = 30
-    max_bins: int = 128
+    # More than the distinct values of any feature, so that every threshold is tried.
+    max_bins: int = 1024
     seed: int = 1
     # Bin statistics gathered per pass; larger means fewer passes but bigger
     # task results arriving at the driver at once.
@@ -170,9 +170,11 @@ def prepare(inputs: DataFrame, vocab: fx.Vocabulary, persist: bool = True) -> Pr
     both sides. ``inputs`` carries the eight model inputs, ``label`` and ``split``.
     The two sides are persisted so every model fitted on them reads them once."""
     encode = fx.encoder(vocab)
-    # Saved once in the checkpoint folder: every model reads these rows, and the
-    # optimizer then sees plain columns instead of the encoding expression.
-    encoded = materialize(encode.transform(inputs)).where(F.col("features").isNotNull())
+    # Saved once in the checkpoint folder: every model reads these rows many times, so
+    # they are dealt evenly over all cores, and the optimizer then sees plain columns
+    # instead of the encoding expression.
+    cores = inputs.sparkSession.sparkContext.defaultParallelism
+    encoded = materialize(encode.transform(inputs.repartition(cores, "row_id"))).where(F.col("features").isNotNull())
     train_enc = encoded.where(F.col("split") == "train")
     lo, hi = fx.minmax_bounds(train_enc)
     scale = fx.scaler(lo, hi)
@@ -214,9 +216,6 @@ def tree_depths(unit: PipelineModel) -> list[int]:
     return [int(t.depth) for t in forest_of(unit).trees]
 
 
-Fitter = Callable[[PreparedSplit], PipelineModel]
-
-
 def predict_prepared(unit: PipelineModel, rows: DataFrame) -> DataFrame:
     """Apply only the regressor and the final stage of a unit to rows that ``prepare`` has
     already encoded and scaled."""

@@ -181,9 +181,8 @@ def weighted_kernel_density(counts: DataFrame, v: str = "v", w: str = "w", point
     spaced grid of ``points`` from min - 3b to max + 3b, with Scott's bandwidth
     b = s n^(-1/5) (s the sample standard deviation over all n values).
 
-    One aggregation gives the moments; one more sums every grid point's kernel
-    at once over the distinct values. No row is multiplied by the grid and
-    nothing is joined.
+    One aggregation gives the moments; one more sums the kernels by grid point,
+    over one row per distinct value and grid point.
     """
     spark = counts.sparkSession
     x, wt = F.col(v).cast("double"), F.col(w).cast("double")
@@ -200,16 +199,12 @@ def weighted_kernel_density(counts: DataFrame, v: str = "v", w: str = "w", point
     b = s * n ** (-0.2)
     lo, hi = stats["lo"] - 3 * b, stats["hi"] + 3 * b
     step = (hi - lo) / (points - 1)
-    grid = [lo + i * step for i in range(points)]
     norm = 1.0 / (n * b * math.sqrt(2 * math.pi))
-    sums = counts.agg(*[
-        F.sum(wt * F.exp(-F.pow(F.lit(g) - x, 2) / F.lit(2 * b * b))).alias(f"d{i}")
-        for i, g in enumerate(grid)
-    ])
-    pairs = F.array(*[F.struct(F.lit(i).alias("point"), F.lit(g).alias("x"),
-                               (F.col(f"d{i}") * F.lit(norm)).alias("density"))
-                      for i, g in enumerate(grid)])
-    return sums.select(F.inline(pairs))
+    at = F.lit(lo) + F.col("point") * F.lit(step)
+    spread = counts.select(x.alias("v"), wt.alias("w"), F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    kernel = F.col("w") * F.exp((at - F.col("v")) * (F.col("v") - at) / F.lit(2 * b * b))
+    return (spread.groupBy("point").agg(F.sum(kernel).alias("kernels"))
+            .select("point", at.alias("x"), (F.col("kernels") * F.lit(norm)).alias("density")))
 
 
 def kernel_density(df: DataFrame, c: str = "price", points: int = 200) -> DataFrame:
@@ -275,20 +270,21 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
 
     With ``rounded`` (the report format): MAE, MSE, RMSE to 3 places, R² to 6,
     and adjusted R² from the rounded R², to 6. ``n`` defaults to the rows
-    evaluated.
+    evaluated. R² is NULL if all labels are equal, adjusted R² also if ``n`` is
+    ``n_features`` + 1.
     """
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     agg = df.agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(y - p)).alias("mae"),
                  F.avg(F.pow(y - p, 2)).alias("mse"), F.sum(F.pow(y - p, 2)).alias("sse"),
                  F.sum(y).alias("sy"), F.sum(y * y).alias("syy"))
     sst = F.col("syy") - F.col("sy") * F.col("sy") / F.col("n")
-    r2 = 1 - F.col("sse") / sst
+    r2 = 1 - F.try_divide("sse", sst)
     nn = F.lit(n) if n is not None else F.col("n")
     out = agg.select("n", "mae", "mse", F.sqrt("mse").alias("rmse"), r2.alias("r2"))
     if rounded:
         out = out.select("n", F.round("mae", 3).alias("mae"), F.round("mse", 3).alias("mse"),
                          F.round("rmse", 3).alias("rmse"), F.round("r2", 6).alias("r2"))
-    adj = 1 - (1 - F.col("r2")) * (nn - 1) / (nn - n_features - 1)
+    adj = 1 - F.try_divide((1 - F.col("r2")) * (nn - 1), nn - n_features - 1)
     return out.withColumn("adj_r2", F.round(adj, 6) if rounded else adj)
 
 

@@ -34,21 +34,11 @@ def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     return df.withColumnsRenamed(present) if present else df
 
 
-def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop a row if any listed column is NULL."""
-    return df.dropna(how="any", subset=list(cols))
-
-
 def fill_missing(df: DataFrame, cols: Sequence[str], label: str = MISSING) -> DataFrame:
     """Make NULL a category of its own in the listed text columns."""
     return df.fillna(label, subset=list(cols))
 
 
-def dedup_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Whole-row (or ``cols``) repeat removal; NULL equals NULL."""
-    return df.dropDuplicates(list(cols) if cols else None)
-
-
 def warehouse_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse the eight raw fields into the twelve warehouse columns, row by row.
 
@@ -227,11 +217,6 @@ def clean_for_modelling(raw: DataFrame, rare_share: float = 0.005, rare_into: st
     return collapse_rare(rows, "total_stops", rare_share, rare_into).select(*MODELLING_COLUMNS)
 
 
-def pin_booking_date(df: DataFrame, c: str = "date_of_booking") -> DataFrame:
-    """Overwrite every booking date, NULL included, with the fixed booking day."""
-    return df.withColumn(c, F.lit(P.BOOKING_DATE))
-
-
 def format_datetimes(df: DataFrame) -> DataFrame:
     """Warehouse rows with the date as ``yyyy-MM-dd`` text and both timestamps as
     ``yyyy-MM-dd HH:mm:ss`` text. A string cast of a zone-less value never goes

@@ -76,8 +76,8 @@ def value_shares(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact linear-interpolation quartiles and max
-    of each numeric column over its non-NULL values."""
-    long = unpivot_columns(df, cols, "double").where(F.col("value").isNotNull())
+    of each numeric column over its non-NULL values; a column without any counts 0."""
+    long = unpivot_columns(df, cols, "double")
     q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
     return long.groupBy("column_name").agg(
         F.count("value").alias("count"),
@@ -94,12 +94,13 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def describe_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, distinct values, most frequent value (ties to the smallest in binary
-    order) and its frequency, for each text column over non-NULL values."""
-    counts = value_counts(df, cols)
-    best = F.min_by(F.struct(F.col("value"), F.col("rows")), F.struct(-F.col("rows"), F.col("value")))
+    order) and its frequency, for each text column over non-NULL values; a column
+    without any counts 0."""
+    counts = unpivot_columns(df, cols).groupBy("column_name", "value").agg(F.count("value").alias("rows"))
+    best = F.min_by(F.when(F.col("value").isNotNull(), F.struct("value", "rows")), F.struct(-F.col("rows"), "value"))
     return counts.groupBy("column_name").agg(
         F.sum("rows").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
+        F.count("value").alias("unique"),
         best.alias("_best"),
     ).select("column_name", "count", "unique",
              F.col("_best.value").alias("top"), F.col("_best.rows").alias("freq"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow import schemas
 from fareflow.functions import parsing as P
 from fareflow.operators import analytics, cleaning, profiling
 from fareflow.schemas import MODELLING_CATEGORIES, RAW_FIELDS
-from fareflow.session import code_fingerprint, derived_table, input_fingerprint, spread, table_path
+from fareflow.session import code_fingerprint, derived_table, input_fingerprint, table_path
 
 NUMERIC_COLUMNS = ("duration", "price", "daystilljourn")
 
@@ -29,9 +30,9 @@ def modelling_table(spark: SparkSession, tables_dir: str, checkpoint: bool = Tru
     always read from storage.
     """
     raw_path = table_path(tables_dir, "fare_landed")
-    key = input_fingerprint(spark, raw_path) + code_fingerprint(cleaning, P)
+    key = input_fingerprint(spark, raw_path) + code_fingerprint(cleaning, P, schemas)
     return derived_table(spark, "modelling", key,
-                         lambda: cleaning.clean_for_modelling(spread(spark.read.parquet(raw_path)), checkpoint=True))
+                         lambda: cleaning.clean_for_modelling(spark.read.parquet(raw_path), checkpoint=True))
 
 
 def clean_for_modelling(spark: SparkSession, tables_dir: str) -> DataFrame:

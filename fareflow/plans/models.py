@@ -59,13 +59,16 @@ def prepared_split(spark: SparkSession, tables_dir: str) -> mx.PreparedSplit:
 
 
 def fit_and_predict(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Fit one model on the training rows; its predictions for the test rows."""
+    """Fit one model on the training rows; its predictions for the test rows. If the
+    model stands in for another algorithm, the metadata of ``predicted`` says so."""
     prepared = prepared_split(spark, tables_dir)
     try:
         unit = mx.fit_unit(prepared, name)
         out = mx.predict_prepared(unit, prepared.test).select(
-            "row_id", F.col("price").cast("int").alias("price"), F.col("prediction").alias("predicted"))
-        return out.checkpoint(eager=True)
+            "row_id", F.col("price").cast("int").alias("price"), F.col("prediction"))
+        stand_in = {"stand_in": mx.STAND_INS[name]} if name in mx.STAND_INS else {}
+        return out.checkpoint(eager=True).select(
+            "row_id", "price", F.col("prediction").alias("predicted", metadata=stand_in))
     finally:
         prepared.unpersist()
 
@@ -107,7 +110,8 @@ def fit_deep_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = mx.MODEL_NAMES,
                    parallelism: int = 4) -> DataFrame:
     """All models fitted on one persisted split; hold-out errors side by side.
-    Only adjusted R² is rounded (6 places), from the unrounded R².
+    Only adjusted R² is rounded (6 places), from the unrounded R². The metadata of
+    ``model`` names the models that stand in for another algorithm.
 
     Up to ``parallelism`` fits run at once from driver threads, as MLlib's own
     model selection does, so small fits use the cores a large one leaves idle.
@@ -120,15 +124,17 @@ def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
         unit = mx.fit_unit(prepared, name)
         m = analytics.regression_metrics(mx.predict_prepared(unit, prepared.test), "label", "prediction",
                                          n_features=fx.N_FEATURES, rounded=False).first()
-        adj = 1 - (1 - m["r2"]) * (m["n"] - 1) / (m["n"] - fx.N_FEATURES - 1)
-        return (name, float(m["mae"]), round(adj, 6), float(m["rmse"]), float(m["mse"]), float(m["r2"]))
+        adj = None if m["adj_r2"] is None else round(m["adj_r2"], 6)
+        return name, m["mae"], adj, m["rmse"], m["mse"], m["r2"]
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             rows = list(pool.map(evaluate, names))
     finally:
         prepared.unpersist()
-    return spark.createDataFrame(rows, "model string, mae double, adj_r2 double, rmse double, mse double, r2 double")
+    out = spark.createDataFrame(rows, "model string, mae double, adj_r2 double, rmse double, mse double, r2 double")
+    stand_ins = {"stand_ins": {name: mx.STAND_INS[name] for name in names if name in mx.STAND_INS}}
+    return out.select(F.col("model").alias("model", metadata=stand_ins), *out.columns[1:])
 
 
 def model_root(spark: SparkSession, tables_dir: str) -> str:

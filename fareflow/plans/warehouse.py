@@ -14,10 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareflow import schemas
 from fareflow.functions import parsing
 from fareflow.operators import analytics, cleaning, profiling
 from fareflow.schemas import WAREHOUSE_CATEGORIES, WAREHOUSE_COLUMNS
-from fareflow.session import code_fingerprint, derived_table, input_fingerprint, new_work_dir, spread, table_path
+from fareflow.session import code_fingerprint, derived_table, input_fingerprint, new_work_dir, table_path
 from fareflow.sources import warehouse as wh
 
 FLIGHTS_VIEW = "flights"
@@ -31,9 +32,9 @@ def warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     table instead of parsing and deduplicating the raw records again.
     """
     raw_path = table_path(tables_dir, "fare_landed")
-    key = input_fingerprint(spark, raw_path) + code_fingerprint(cleaning, parsing)
+    key = input_fingerprint(spark, raw_path) + code_fingerprint(cleaning, parsing, schemas)
     return derived_table(spark, "warehouse", key,
-                         lambda: cleaning.clean_for_warehouse(spread(spark.read.parquet(raw_path))))
+                         lambda: cleaning.clean_for_warehouse(spark.read.parquet(raw_path)))
 
 
 def flights_view(spark: SparkSession, tables_dir: str, name: str = FLIGHTS_VIEW) -> DataFrame:
@@ -47,13 +48,14 @@ def clean_for_warehouse(spark: SparkSession, tables_dir: str, table: str | None
                         path: str | None = None) -> DataFrame:
     """Clean the landed records and append them to a named warehouse table.
 
-    Without ``table`` and ``path`` a new table is made under the checkpoint
-    folder for this run. Returns the rows written, read back from the table.
+    A table that exists is appended to where it is. A new one is stored at ``path``,
+    by default a new folder under the checkpoint folder; without ``table`` each run
+    makes its own. Returns the table, rows of earlier runs included.
     """
     path = path or new_work_dir(spark, "warehouse")
     table = table or f"fare_warehouse_{path.rsplit('-', 1)[-1]}"
     wh.warehouse_append(warehouse_table(spark, tables_dir), table, path=path)
-    return spark.read.parquet(path).select(*WAREHOUSE_COLUMNS)
+    return spark.table(table).select(*WAREHOUSE_COLUMNS)
 
 
 def warehouse_export_text(spark: SparkSession, tables_dir: str, table: str | None = None,
@@ -67,7 +69,7 @@ def warehouse_export_text(spark: SparkSession, tables_dir: str, table: str | Non
     wh.warehouse_append(out, table, path=path, format=format, options=options)
     if format == "jdbc":
         return out
-    return spark.read.parquet(path).select(*out.columns)
+    return spark.table(table).select(*out.columns)
 
 
 # The six worked questions, as Spark SQL over the ``flights`` view.

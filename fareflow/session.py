@@ -48,19 +48,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over at least the cluster's default parallelism.
-
-    A table stored in few files reads as few partitions, and everything before
-    its first shuffle would then run on that many cores. Large inputs already
-    have more partitions than cores and pass through unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one Parquet table of the fare data set, spread over the cores."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
+    """Batch read of one Parquet table of the fare data set."""
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -110,10 +100,10 @@ def derived_table(spark: SparkSession, name: str, key: str, build: Callable[[],
     if path_exists(spark, root):
         done = sorted(p for p in list_folders(spark, root) if path_exists(spark, f"{p}/_SUCCESS"))
         if done:
-            return spread(spark.read.parquet(done[0]))
+            return spark.read.parquet(done[0])
     path = f"{root}/{uuid.uuid4().hex}"
     build().write.parquet(path)
-    return spread(spark.read.parquet(path))
+    return spark.read.parquet(path)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -123,12 +113,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file APIs."""
-    return path[5:] if path.startswith("file:") else path
-
-
 __all__ = [
     "checkpoint_root", "new_work_dir", "stable_work_dir", "table_path", "read_table",
-    "path_exists", "list_folders", "materialize", "local_path",
+    "path_exists", "list_folders", "materialize",
 ]

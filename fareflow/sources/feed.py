@@ -58,17 +58,19 @@ def json_decode(df: DataFrame, value: str = "value", keep: list[str] | None = No
 def payload_problem(value: Column) -> Column:
     """``'malformed'`` unless the bytes are valid UTF-8 holding one complete JSON
     object; ``'missing_field'`` if that object lacks one of the eight names;
-    else NULL."""
+    else NULL.
+
+    The parser stops at the end of a value and ignores what follows. The payload is
+    therefore parsed as the first member of an object: the member after it is found
+    only if the payload is exactly one value. A name may repeat.
+    """
     text = value.cast("string")
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    keys = F.json_object_keys(text)
-    whole_object = trimmed.startswith("{") & trimmed.endswith("}") & keys.isNotNull()
-    complete = F.lit(True)
-    for k in PAYLOAD_KEYS:
-        complete = complete & F.array_contains(keys, F.lit(k))
-    return (F.when(~F.coalesce(F.is_valid_utf8(text), F.lit(False)) | ~F.coalesce(whole_object, F.lit(False)),
-                   F.lit("malformed"))
-            .when(~complete, F.lit("missing_field")))
+    whole = F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"end":true}')),
+                        "payload map<string,string>, end boolean",
+                        {"allowSingleQuotes": "false", "allowNumericLeadingZeros": "false"})
+    names = F.when(F.is_valid_utf8(text) & whole["end"], F.map_keys(whole["payload"]))
+    return (F.when(names.isNull(), F.lit("malformed"))
+            .when(F.size(F.array_except(F.array(*map(F.lit, PAYLOAD_KEYS)), names)) > 0, F.lit("missing_field")))
 
 
 def quarantine(feed: DataFrame) -> DataFrame:

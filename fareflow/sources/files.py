@@ -1,4 +1,4 @@
-"""File sources: CSV exports and landed Parquet."""
+"""File sources: CSV exports."""
 
 from __future__ import annotations
 
@@ -20,9 +20,3 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
               .option("mode", "PERMISSIVE"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
-
-
-def parquet_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Batch read of landed Parquet files; filters and column choices reach the scan."""
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(path)

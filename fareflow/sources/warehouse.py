@@ -17,15 +17,15 @@ def warehouse_append(df: DataFrame, table: str, path: str | None = None, format:
 
     ``format='jdbc'`` appends to the external table ``table`` through JDBC with
     ``options`` (url, user, driver, ...); a plain append there is at least once.
-    Any other format appends to the catalog table ``table``, stored at ``path``
-    when given.
+    Any other format appends to the catalog table ``table``; if there is none yet,
+    it is made, stored at ``path`` when given.
     """
     options = dict(options or {})
     if format == "jdbc":
         df.write.format("jdbc").options(**options).option("dbtable", table).mode("append").save()
         return
     writer = df.write.format(format).options(**options).mode("append")
-    if path:
+    if path and not df.sparkSession.catalog.tableExists(table):
         writer = writer.option("path", path)
     writer.saveAsTable(table)
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fareflow.operators import cleaning
 from fareflow.schemas import RAW_FIELDS, RAW_SCHEMA, WAREHOUSE_COLUMNS
 from fareflow.sources.feed import Transport, json_decode, topic_source
+from fareflow.sources.warehouse import row_digest
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -51,21 +52,20 @@ STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 def landing_to_warehouse(spark: SparkSession, landing: str, warehouse: str, checkpoint: str,
                          available_now: bool = True, interval: str | None = None,
-                         max_files_per_trigger: int | None = None, rocksdb_state: bool = False) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None, rocksdb_state: bool = True) -> StreamingQuery:
     """Clean landed records with the warehouse rules and append them, removing
     repeats across the whole stream.
 
-    The repeat key is held in the stream's state store (one entry per distinct
-    warehouse row, spread over the shuffle partitions by key); use the RocksDB
-    state store provider when that state outgrows executor memory: with
-    ``rocksdb_state`` it is chosen for this session unless one is already set.
+    The stream's state holds one digest per distinct warehouse row, spread over the
+    shuffle partitions. It grows with the warehouse, so ``rocksdb_state`` keeps it on
+    disk: that provider is chosen for this session unless one is already set.
     """
     if rocksdb_state and not spark.conf.get(STATE_STORE_CONF, None):
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
     rows = cleaning.warehouse_fields(landed_stream(spark, landing, max_files_per_trigger))
     rows = rows.where(F.col("price").isNotNull())
     key = [*WAREHOUSE_COLUMNS, *cleaning.WAREHOUSE_KEY_EXTRA]
-    once = rows.dropDuplicates(key).select(*WAREHOUSE_COLUMNS)
+    once = rows.withColumn("_digest", row_digest(key)).dropDuplicates(["_digest"]).select(*WAREHOUSE_COLUMNS)
     writer = (once.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", warehouse))
     return _trigger(writer, available_now, interval).start()
