@@ -55,9 +55,9 @@ def test_check_generated_sql_log(spark, sf001):
 def test_answers_come_only_from_accepted_statements(spark, sf0001):
     answers = questions.answer_questions(spark, sf0001)
     checked = questions.check_generated_sql(spark, sf0001)
-    accepted = {r.question_id for r in checked.where("accepted").collect()}
+    accepted = {r.statement for r in checked.where("accepted").collect()}
     got = answers.collect()
-    assert got and {r.question_id for r in got} <= accepted
+    assert got and {r.statement for r in got} <= accepted
     for r in got:
         if r.status == "ok" and r.row is not None:
             assert set(json.loads(r.row)) <= set(r.columns)
@@ -151,8 +151,10 @@ def test_warehouse_columns(spark, sf0001):
     assert tuple(feed.json_decode(read_table(spark, sf0001, "fare_feed")).columns) == RAW_FIELDS
 
 
-def test_every_accepted_question_gets_an_answer_row(spark, sf0001):
+def test_every_accepted_question_has_an_answer(spark, sf0001):
     answers = questions.answer_questions(spark, sf0001)
     checked = questions.check_generated_sql(spark, sf0001)
-    accepted = {r.question_id for r in checked.where("accepted").collect()}
-    assert {r.question_id for r in answers.select("question_id").collect()} == accepted
+    accepted = checked.where("accepted").select("question_id", "statement")
+    answered = accepted.join(answers.select("statement").distinct(), "statement")
+    assert answered.count() == accepted.count() > 0
+    assert answers.select("statement").distinct().count() == accepted.select("statement").distinct().count()
