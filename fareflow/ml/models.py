@@ -43,8 +43,10 @@ RAW_PREDICTION = "_raw_prediction"
 @dataclass
 class TreeSettings:
     max_depth: int = 30
-    # More than the distinct values of any feature, so that every threshold is tried.
-    max_bins: int = 1024
+    max_bins: int = 128
+    # For one tree alone: more than the distinct durations, so that every threshold is
+    # tried. A forest of 100 trees takes several times as long with so many.
+    single_tree_bins: int = 1024
     seed: int = 1
     # Bin statistics gathered per pass; larger means fewer passes but bigger
     # task results arriving at the driver at once.
@@ -72,7 +74,7 @@ def estimator(name: str, n_train: int, label_std: float, trees: TreeSettings | N
         return LinearRegression(regParam=0.1, elasticNetParam=1.0, standardization=False, maxIter=500,
                                 tol=1e-9, **common)
     if name == "decision_tree":
-        return DecisionTreeRegressor(maxDepth=t.max_depth, **tree_common)
+        return DecisionTreeRegressor(maxDepth=t.max_depth, **tree_common | {"maxBins": t.single_tree_bins})
     if name == "random_forest":
         return RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", bootstrap=True,
                                      subsamplingRate=1.0, maxDepth=t.max_depth, **tree_common)
