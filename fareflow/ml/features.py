@@ -126,19 +126,22 @@ def _iso_date(c: Column) -> Column:
 
 
 def inputs_from_requests(df: DataFrame) -> DataFrame:
-    """Model inputs from scoring requests (form fields as text), with the request id.
+    """Model inputs from scoring requests (form fields as text), with the request id and
+    the booking day.
     The form fields themselves are dropped: their names differ from the model
     inputs only by case, which Spark does not distinguish."""
     h, m = P.clock_parts(F.col("Departure_Time"))
     dep_hour = F.when((h < 24) & (m < 60), h)
+    booked = _iso_date(F.col("Date_of_Booking"))
     return df.select(
         "request_id",
+        booked.alias("booked_on"),
         P.duration_hours_lenient(F.col("Duration"), 2).alias("hours"),
         F.col("Total_Stops").alias("total_stops"),
         F.col("Ticket_Class").alias("ticket_class"),
         F.col("Departure_Location").alias("departure_location"),
         F.col("Arrival_Location").alias("arrival_location"),
-        F.datediff(_iso_date(F.col("Date_of_Journey")), _iso_date(F.col("Date_of_Booking"))).alias("lead_days"),
+        F.datediff(_iso_date(F.col("Date_of_Journey")), booked).alias("lead_days"),
         F.col("Company").alias("company"),
         F.get(F.array(*[F.lit(x) for x in P.MODEL_DAY_PARTS]), F.floor(dep_hour / 6).cast("int")).alias("day_part"),
     )

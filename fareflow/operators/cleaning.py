@@ -42,8 +42,8 @@ def fill_missing(df: DataFrame, cols: Sequence[str], label: str = MISSING) -> Da
 def warehouse_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse the eight raw fields into the twelve warehouse columns, row by row.
 
-    Also returns the raw departure and arrival clocks (part of the repeat key)
-    and any ``keep`` columns unchanged. No row is removed here. The parse runs
+    Also returns the raw departure and arrival clocks (part of the repeat key), the
+    journey date as ``_date`` and any ``keep`` columns unchanged. No row is removed here. The parse runs
     in stages of named columns so that each field is split and converted once.
     """
     keep = list(keep)
@@ -80,21 +80,22 @@ def warehouse_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         P.add_minutes(F.col("jrndatetime"), F.col("_minutes")).alias("arvdatetime"),
         P.days_till_journey(F.col("jrndatetime")).alias("daystilljourn"),
         *WAREHOUSE_KEY_EXTRA,
+        "_date",
     )
 
 
-def clean_for_warehouse(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def clean_for_warehouse(raw: DataFrame, per: Sequence[str] = (), keep_per: bool = False) -> DataFrame:
     """Raw fare records to the warehouse table.
 
     Rows whose price does not parse are dropped; rows equal in all twelve
     columns and both raw clocks count once. ``per`` names columns (such as a
     landed file's name) inside which repeats are removed; they are dropped from
-    the result. The price filter runs before the shuffle: price is part of the
+    the result unless ``keep_per``. The price filter runs before the shuffle: price is part of the
     repeat key, so filtering first gives the same rows with less to move.
     """
     parsed = warehouse_fields(raw, keep=per).where(F.col("price").isNotNull())
     key = [*per, *WAREHOUSE_COLUMNS, *WAREHOUSE_KEY_EXTRA]
-    return parsed.dropDuplicates(key).select(*WAREHOUSE_COLUMNS)
+    return parsed.dropDuplicates(key).select(*(per if keep_per else ()), *WAREHOUSE_COLUMNS)
 
 
 def modelling_fields(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

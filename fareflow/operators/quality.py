@@ -19,12 +19,15 @@ def journey_date_conflicts(raw: DataFrame, c: str = "date_of_journey") -> DataFr
     """
     spellings = raw.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("raw_text")).agg(
         F.count(F.lit(1)).alias("rows"))
-    read = spellings.select(
-        "raw_text",
-        P.reorder_date_parts("raw_text").alias("warehouse_date"),
-        P.parse_date_in_window("raw_text").alias("modelling_date"),
-        "rows",
-    )
+    layouts = [f"_layout{i}" for i in range(len(P.JOURNEY_DATE_LAYOUTS))]
+    parts = spellings.select(
+        "*", *[x.alias(n) for x, n in zip(P.split_date_parts("raw_text"), ("_a", "_b", "_c"))],
+        *[x.alias(n) for x, n in zip(P.journey_date_candidates("raw_text"), layouts)])
+    # Rows come out of a generator, below which Catalyst moves no filter on their values:
+    # it would copy the whole parse into the filter.
+    read = parts.select("raw_text", F.inline(F.array(F.struct(
+        P.date_from_parts(F.col("_a"), F.col("_b"), F.col("_c")).alias("warehouse_date"),
+        P.first_in_window([F.col(c) for c in layouts]).alias("modelling_date"), "rows"))))
     return read.where(~F.col("warehouse_date").eqNullSafe(F.col("modelling_date")))
 
 
@@ -41,40 +44,23 @@ def landed_file_quality(raw: DataFrame, file_col: str = "source_file") -> DataFr
     """Per landed file: rows, repeated rows, rows failing each parse, and the rows
     the warehouse cleaner keeps for that file cleaned alone.
 
-    Rows are first collapsed to distinct raw records per file (a shuffle keyed by
-    the whole record, so no file or record concentrates the work); the parse
-    flags and the warehouse repeat key are computed once per distinct record.
+    Rows are collapsed to distinct raw records per file, then, once parsed, to distinct
+    warehouse rows per file, and only then summed per file. The first two are keyed by the
+    whole record, so no file concentrates the work; the table is read and parsed once.
     """
+    copies = F.col("_copies")
     records = raw.groupBy(file_col, *RAW_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
-    dep_clock = P.newline_part("departure_time", 1)
-    dep_city = P.newline_part("departure_time", 2)
-    flags = records.select(
-        file_col, "_copies",
-        P.parse_price("price").isNull().alias("_bad_price"),
-        P.duration_hours("duration").isNull().alias("_bad_duration"),
-        P.reorder_date_parts("date_of_journey").isNull().alias("_bad_date"),
-        (~P.valid_clock(dep_clock) | dep_city.isNull() | (dep_city == "")).alias("_bad_departure"),
-        *RAW_FIELDS,
-    )
-    key = [*WAREHOUSE_COLUMNS, *cleaning.WAREHOUSE_KEY_EXTRA]
-    parsed = cleaning.warehouse_fields(flags, keep=[file_col, "_copies", "_bad_price", "_bad_duration",
-                                                    "_bad_date", "_bad_departure"])
-    kept = (parsed.where(F.col("price").isNotNull()).select(file_col, *key).distinct()
-            .groupBy(file_col).agg(F.count(F.lit(1)).alias("kept_rows")))
-
-    def n(flag: str):
-        return F.sum(F.when(F.col(flag), F.col("_copies")).otherwise(0))
-
-    per_file = flags.groupBy(file_col).agg(
-        F.sum("_copies").alias("rows"),
-        (F.sum("_copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        n("_bad_price").alias("bad_price"),
-        n("_bad_duration").alias("bad_duration"),
-        n("_bad_date").alias("bad_journey_date"),
-        n("_bad_departure").alias("bad_departure"),
-    )
-    return (per_file.join(kept, file_col, "left")
-            .select(F.col(file_col).alias("source_file"),
-                    *[F.col(c).cast("bigint").alias(c) for c in
-                      ("rows", "repeated_rows", "bad_price", "bad_duration", "bad_journey_date", "bad_departure")],
-                    F.coalesce(F.col("kept_rows"), F.lit(0)).cast("bigint").alias("kept_rows")))
+    parsed = cleaning.warehouse_fields(records, keep=[file_col, "_copies"])
+    city = F.col("departure_location")
+    failures = {
+        "bad_price": F.col("price").isNull(),
+        "bad_duration": F.col("duration").isNull(),
+        "bad_journey_date": F.col("_date").isNull(),
+        "bad_departure": ~P.valid_clock("_departure_clock") | city.isNull() | (city == ""),
+    }
+    rows = parsed.groupBy(file_col, *WAREHOUSE_COLUMNS, *cleaning.WAREHOUSE_KEY_EXTRA).agg(
+        F.sum(copies).alias("rows"), F.sum(copies - 1).alias("repeated_rows"),
+        *[F.sum(F.when(failed, copies).otherwise(0)).alias(name) for name, failed in failures.items()])
+    return rows.groupBy(F.col(file_col).alias("source_file")).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "repeated_rows", *failures)],
+        F.count("price").alias("kept_rows"))

@@ -18,6 +18,14 @@ def is_data_file(path):
     return path.endswith(".parquet") & ~path.rlike(r"(^|/)[_.]")
 
 
+def announced_files(events: DataFrame) -> DataFrame:
+    """Objects whose creation was announced, with the number of distinct notifications."""
+    created = events.where(F.col("event_name").startswith("ObjectCreated"))
+    return (created.select(decode_object_key(F.col("object_key")).alias("path"), "event_id")
+            .where(F.col("path").isNotNull())
+            .groupBy("path").agg(F.count_distinct("event_id").alias("notifications")))
+
+
 def landing_event_files(events: DataFrame) -> DataFrame:
     """Data files that are present after the notifications: at least one creation
     and no removal later than the latest creation. Every notification row is

@@ -8,12 +8,13 @@ when a batch is retried.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fareflow.operators import cleaning
 from fareflow.schemas import RAW_FIELDS, RAW_SCHEMA, WAREHOUSE_COLUMNS
+from fareflow.session import path_exists
 from fareflow.sources.feed import Transport, json_decode, topic_source
 from fareflow.sources.warehouse import row_digest
 
@@ -102,6 +103,30 @@ def incremental_files(spark: SparkSession, landing: str, warehouse: str, checkpo
     return _trigger(writer, available_now, None).start()
 
 
+def append_files(raw: DataFrame, warehouse: str) -> DataFrame:
+    """Clean each file of ``raw`` (named in ``source_file``) alone and append its rows to the
+    warehouse that :func:`incremental_files` fills, unless an earlier call did so.
+
+    A file's rows go to a batch folder named by the file, which a write interrupted
+    halfway replaces when repeated. Returns the number of ``rows`` of every file added so
+    far by this function, per ``batch_id`` (see :func:`file_batch`).
+    """
+    spark = raw.sparkSession
+    batches = spark.read.schema("price int, batch_id string")
+    rows = raw.withColumn("batch_id", file_batch(F.col("source_file")))
+    if path_exists(spark, warehouse):
+        rows = rows.join(batches.parquet(warehouse).select("batch_id").distinct(), "batch_id", "left_anti")
+    cleaned = cleaning.clean_for_warehouse(rows, per=["batch_id"], keep_per=True)
+    (cleaned.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(warehouse))
+    return batches.parquet(warehouse).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def file_batch(file: Column) -> Column:
+    """Name of the batch that holds the rows of one file."""
+    return F.concat(F.lit("file-"), F.sha1(file))
+
+
 def read_warehouse(spark: SparkSession, warehouse: str) -> DataFrame:
     """The warehouse rows written by the streams, without bookkeeping columns."""
     return spark.read.parquet(warehouse).select(*WAREHOUSE_COLUMNS)
