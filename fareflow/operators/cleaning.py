@@ -184,17 +184,12 @@ def modelling_rows(raw: DataFrame) -> DataFrame:
     """Raw records to modelling rows before rare stop labels are collapsed:
     repeats removed on the raw text, rows without price or minutes dropped,
     NULL categories made ``Missing``, duration in hours."""
-    key = [f"_key_{c}" for c in RAW_FIELDS]
-    source = raw.select(*RAW_FIELDS, *[F.col(c).alias(k) for c, k in zip(RAW_FIELDS, key)])
-    parsed = modelling_fields(source, keep=key)
-    # One row per distinct raw record: grouping by the record and every parsed
-    # column (which the record determines) keeps the aggregation hash-based. The
-    # keep-condition refers to the group's count, so Catalyst keeps it above
-    # the aggregation instead of copying the whole parse into a pushed-down
-    # predicate below it.
-    once = parsed.groupBy(*parsed.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    keep = F.when(F.col("_copies") > 0, F.col("price").isNotNull() & F.col("minutes").isNotNull())
-    rows = once.where(keep)
+    # Repeats go first, so the shuffle moves the raw fields alone and each record is parsed
+    # once. Rows then come out of a generator, below which Catalyst moves no filter on their
+    # values: it would copy the whole parse into the filter, and that below the shuffle.
+    parsed = modelling_fields(raw.select(*RAW_FIELDS).distinct())
+    rows = parsed.select(F.inline(F.array(F.struct(*parsed.columns)))).where(
+        F.col("price").isNotNull() & F.col("minutes").isNotNull())
     rows = fill_missing(rows, ["total_stops", "company", "ticket_class", "departure_location", "arrival_location"])
     return rows.select(
         "row_id",

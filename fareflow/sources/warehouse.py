@@ -49,11 +49,12 @@ def merge_new_rows(spark: SparkSession, new_rows: DataFrame, path: str, cols: Se
 
     New rows are deduplicated among themselves and anti-joined with the stored
     rows on a row digest; both sides are shuffled on the digest, so the cost
-    is spread evenly whatever the data.
+    is spread evenly whatever the data. The digest is stored as column ``row_digest``,
+    the only one that a later merge reads.
     """
     cols = list(cols or new_rows.columns)
-    incoming = new_rows.select(*cols).withColumn("_digest", row_digest(cols)).dropDuplicates(["_digest"])
+    incoming = new_rows.select(*cols).withColumn("row_digest", row_digest(cols)).dropDuplicates(["row_digest"])
     if path_exists(spark, path):
-        stored = spark.read.format(format).load(path).select(row_digest(cols).alias("_digest"))
-        incoming = incoming.join(stored, "_digest", "left_anti")
-    incoming.drop("_digest").write.format(format).mode("append").save(path)
+        stored = spark.read.format(format).load(path).select("row_digest")
+        incoming = incoming.join(stored, "row_digest", "left_anti")
+    incoming.write.format(format).mode("append").save(path)
