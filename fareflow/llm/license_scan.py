@@ -46,6 +46,11 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 )
+#: What a text states that grants nothing. These words often stand above a licence as well, so they
+#: count only where no licence is stated; similar ones, such as "some rights reserved", mean the opposite.
+PROPRIETARY = "LicenseRef-Proprietary"
+_RESERVED = re.compile(r"\ball\W+rights\W+(are\W+)?reserved\b|\bproprietary\W+and\W+confidential\b|"
+                       r"\bconfidential\W+and\W+proprietary\b").search
 #: Least cosine similarity at which a passage states a template's licence.
 MIN_SIMILARITY = 0.7
 #: Only passages with one of these words can state a licence.
@@ -104,7 +109,12 @@ def matcher(weights: dict[bytes, float], min_similarity: float) -> Callable[[str
                 score = sum(v * found.get(w, 0.0) for w, v in template.items()) / (size * norm or 1.0)
                 if score > best[0]:
                     best = score, name
-        return best[1] if best[0] >= min_similarity else None, best[0]
+        if best[0] >= min_similarity:
+            return best[1], best[0]
+        lower = text.lower()
+        if ("reserved" in lower or "proprietary" in lower) and _RESERVED(lower):
+            return PROPRIETARY, 1.0
+        return None, best[0]
 
     return match
 
@@ -121,7 +131,8 @@ def scan_licenses(files: DataFrame, id_col: str = "doc_id", path_col: str = "pat
     Files named like ``license_name`` cover their folder and all below; of several in
     one folder the first by name counts. Folders are reduced to distinct ones before
     they meet the folders above them, so a folder with a third of all files is one row
-    there. A null text states nothing; a null path has no folder above.
+    there. A text that reserves all rights and states no licence is ``PROPRIETARY`` and
+    inherits none. A null text states nothing; a null path has no folder above.
     """
     weights = term_weights(files, text_col)
     rows = files.select(F.struct(F.col(id_col).alias("id"), F.col(path_col).alias("path")).alias("key"),

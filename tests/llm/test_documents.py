@@ -4,7 +4,7 @@ import random
 
 from fareflow.llm.components import connected_components
 from fareflow.llm.decontamination import find_leaks
-from fareflow.llm.license_scan import scan_licenses
+from fareflow.llm.license_scan import PROPRIETARY, scan_licenses
 from fareflow.llm.main_text import extract_text, fit_trees
 from fareflow.llm.near_duplicates import near_duplicates
 from fareflow.llm.web_archive import archive_captures, read_archives
@@ -91,3 +91,16 @@ def test_licenses_come_from_the_nearest_folder(spark):
         spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert got == {1: ("MIT", None), 2: ("MIT", "r"), 3: ("MIT", "r"), 4: ("Apache-2.0", None), 5: ("Apache-2.0", "r/c"),
                    6: (None, None), 7: ("CC-BY-NC-4.0", None), 8: (None, None)}
+
+
+def test_reserved_rights_are_stated_and_inherit_nothing(spark):
+    bsd = ("Copyright (c) 2020, A. Writer\nAll rights reserved.\n\nRedistribution and use in source and binary forms, with or "
+           "without\nmodification, are permitted provided that the following conditions are met. Neither the name of the\n"
+           "copyright holder nor the names of its contributors may be used to endorse or promote products")
+    rows = [(1, "r/LICENSE", "Released under the MIT License."), (2, "r/a.txt", "A page.\nAll rights reserved.\nMore."),
+            (3, "r/b.txt", "Copyright 2020 A. Writer. All Rights\n# Reserved"), (4, "r/c.txt", "Some rights reserved."),
+            (5, "r/d.txt", bsd), (6, "r/e/LICENSE", "Proprietary and confidential."), (7, "r/e/f.txt", "text")]
+    got = {r.doc_id: (r.license, r.inherited_from) for r in scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert got == {1: ("MIT", None), 2: (PROPRIETARY, None), 3: (PROPRIETARY, None), 4: ("MIT", "r"),
+                   5: ("BSD-3-Clause", None), 6: (PROPRIETARY, None), 7: (PROPRIETARY, "r/e")}
