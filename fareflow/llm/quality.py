@@ -19,8 +19,11 @@ from fareflow.llm.batches import map_texts
 from fareflow.session import table_path
 
 #: (from this many UTF-8 bytes, least ratio, largest ratio) of raw to zstandard size.
-#: Shorter texts than the first band are too short for a ratio to mean anything.
-RATIO_BANDS = ((256, 0.9, 3.0), (1024, 1.2, 4.0), (4096, 1.4, 5.0), (16384, 1.5, 6.0), (65536, 1.6, 8.0))
+#: Shorter texts than the first band are too short for a ratio to mean anything. The least ratios lie
+#: between words of random base64 characters (1.2 at 256 bytes, 1.3 at 1023, 1.4 from 4096) and plain
+#: English prose (1.2, 1.6 and 2.0 at the least); under 512 bytes the two come close.
+RATIO_BANDS = ((256, 1.21, 3.0), (384, 1.24, 3.0), (512, 1.34, 3.0), (1024, 1.47, 4.0), (4096, 1.5, 5.0),
+               (16384, 1.5, 6.0), (65536, 1.6, 8.0))
 CHUNK_BYTES = 4096
 #: A text is rejected when more than this share of its bytes lies in chunks outside their band.
 MAX_BAD_SHARE = 0.5
