@@ -19,7 +19,35 @@ from fareflow.llm.batches import TEXTS_AT_ONCE, map_texts
 from fareflow.llm.decontamination import words_of
 from fareflow.session import materialize
 
-#: How files state common licences: SPDX id, then a notice or the telling part of the text.
+#: GNU licences: SPDX id, name and version. Their notices differ in nothing else.
+_GNU = (("GPL-1.0", "General", "1"), ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"))
+_GNU_NOTICES = (
+    "Licensed under the GNU {} Public License, version {}",
+    "This work is licensed under the GNU {} Public License, version {}",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version",
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+    "version {} as published by the Free Software Foundation",
+)
+#: Creative Commons licences: the part of the SPDX id, and the name. All of version 4.0.
+_CC = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+       ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+_CC_NOTICES = (
+    "Licensed under CC {0} 4.0",
+    "This work is licensed under CC {0} 4.0",
+    "This work is licensed under a Creative Commons {1} 4.0 International License",
+    "This work is licensed under the Creative Commons {1} 4.0 International License. To view a copy of this license, visit "
+    "http://creativecommons.org/licenses/{2}/4.0/ or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA",
+)
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+        "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+        "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+        "distribution. ")
+#: How files state common licences: SPDX id, then a notice or the telling part of the text. Each
+#: version has the same wordings as its siblings, so that only name and version decide between them.
 TEMPLATES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -30,21 +58,19 @@ TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License. You may obtain a copy of the License at "
                    "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version"),
-    ("GPL-2.0", "Licensed under the GNU General Public License, version 2"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+    *((spdx, notice.format(name, version)) for spdx, name, version in _GNU for notice in _GNU_NOTICES),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met. Neither the name of the copyright holder nor the "
                      "names of its contributors may be used to endorse or promote products"),
+    ("BSD-3-Clause", _BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to "
+                            "endorse or promote products derived from this software without specific prior written permission"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("BSD-2-Clause", _BSD),
+    *((f"CC-{part}-4.0", notice.format(part, name, part.lower())) for part, name in _CC for notice in _CC_NOTICES),
 )
 #: What a text states that grants nothing. These words often stand above a licence as well, so they
 #: count only where no licence is stated; similar ones, such as "some rights reserved", mean the opposite.
@@ -58,7 +84,8 @@ _CUE = re.compile(r"licen[sc]|permission is|permitted|redistribut|copyright").se
 
 
 def terms(text: str) -> Counter[bytes]:
-    return Counter(words_of(text))
+    """Words with their counts; ``v2`` reads as ``version 2``."""
+    return Counter(words_of(re.sub(r"\b[vV](?=\d)", "version ", text)))
 
 
 def passages(text: str) -> Iterator[str]:

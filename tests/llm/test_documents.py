@@ -4,7 +4,7 @@ import random
 
 from fareflow.llm.components import connected_components
 from fareflow.llm.decontamination import find_leaks
-from fareflow.llm.license_scan import PROPRIETARY, scan_licenses
+from fareflow.llm.license_scan import PROPRIETARY, TEMPLATES, scan_licenses
 from fareflow.llm.main_text import extract_text, fit_trees
 from fareflow.llm.near_duplicates import near_duplicates
 from fareflow.llm.web_archive import archive_captures, read_archives
@@ -104,3 +104,23 @@ def test_reserved_rights_are_stated_and_inherit_nothing(spark):
         spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert got == {1: ("MIT", None), 2: (PROPRIETARY, None), 3: (PROPRIETARY, None), 4: ("MIT", "r"),
                    5: ("BSD-3-Clause", None), 6: (PROPRIETARY, None), 7: (PROPRIETARY, "r/e")}
+
+
+def test_each_notice_gives_its_own_licence(spark):
+    gnu = ("# Copyright (C) 2020 A. Writer\n#\n\n# This {} is free software; you can redistribute it and/or modify\n# it under the terms of "
+           "the GNU {} Public License as published by\n# the Free Software Foundation; either version {} of the License, or\n"
+           "# (at your option) any later version.\n\ncode")
+    cc = "This work is licensed under the Creative Commons {} 4.0 International License."
+    notices = [("GPL-2.0", gnu.format("program", "General", "2")), ("GPL-3.0", gnu.format("program", "General", "3")),
+               ("LGPL-2.1", gnu.format("library", "Lesser General", "2.1")),
+               ("LGPL-3.0", gnu.format("library", "Lesser General", "3")),
+               ("AGPL-3.0", gnu.format("program", "Affero General", "3")),
+               ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+               ("GPL-2.0", "Licensed under the GNU General Public License v2"),
+               ("CC-BY-4.0", cc.format("Attribution")), ("CC-BY-SA-4.0", cc.format("Attribution-ShareAlike")),
+               ("CC-BY-NC-4.0", cc.format("Attribution-NonCommercial")),
+               ("CC-BY-NC-SA-4.0", cc.format("Attribution-NonCommercial-ShareAlike")), *TEMPLATES]
+    rows = [(i, f"{i}.txt", text) for i, (_, text) in enumerate(notices)]
+    got = {r.doc_id: r.stated_license for r in scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert [got[i] for i in range(len(notices))] == [name for name, _ in notices]
