@@ -11,6 +11,7 @@ import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,13 +80,19 @@ _RESERVED = re.compile(r"\ball\W+rights\W+(are\W+)?reserved\b|\bproprietary\W+an
                        r"\bconfidential\W+and\W+proprietary\b").search
 #: Least cosine similarity at which a passage states a template's licence.
 MIN_SIMILARITY = 0.7
+#: Words that name a licence. Where a template has one, a text that lacks it states another licence.
+_NAMES = frozenset(b"mit apache gnu general library lesser affero mozilla bsd cc commons".split())
 #: Only passages with one of these words can state a licence.
 _CUE = re.compile(r"licen[sc]|permission is|permitted|redistribut|copyright").search
 
 
+def word_list(text: str) -> list[bytes]:
+    """Words in order; ``v2`` reads as ``version 2``."""
+    return words_of(re.sub(r"\b[vV](?=\d)", "version ", text))
+
+
 def terms(text: str) -> Counter[bytes]:
-    """Words with their counts; ``v2`` reads as ``version 2``."""
-    return Counter(words_of(re.sub(r"\b[vV](?=\d)", "version ", text)))
+    return Counter(word_list(text))
 
 
 def passages(text: str) -> Iterator[str]:
@@ -118,31 +125,84 @@ def term_weights(files: DataFrame, text_col: str) -> dict[bytes, float]:
     return {w: math.log((1 + found.get(b"", 0)) / (1 + found.get(w, 0))) + 1 for w in words}
 
 
+def sums(values: list[float], size: int) -> np.ndarray:
+    """Sum of every ``size`` values in a row."""
+    total = np.cumsum([0.0, *values])
+    return total[size:] - total[:-size]
+
+
+def squared_norms(words: list[bytes], squares: list[float], size: int) -> np.ndarray:
+    """Squared length of the vector of every ``size`` words in a row."""
+    counts, norm, norms = Counter(), 0.0, []
+    for at, word in enumerate(words):
+        norm += squares[at] * (2 * counts[word] + 1)
+        counts[word] += 1
+        if at >= size:
+            counts[words[at - size]] -= 1
+            norm -= squares[at - size] * (2 * counts[words[at - size]] + 1)
+        if at >= size - 1:
+            norms.append(norm)
+    return np.array(norms)
+
+
 def matcher(weights: dict[bytes, float], min_similarity: float) -> Callable[[str], tuple]:
-    """The function from a text to its closest licence and the similarity."""
+    """The function from a text to its closest licence and the similarity.
+
+    Lines and paragraphs are compared as a whole. If none of them states a licence, a notice may
+    share its line with other text, so every run of words as long as a template is compared with it.
+    """
     unseen = max(weights.values())
 
     def vector(text: str) -> tuple[dict[bytes, float], float]:
         found = {w: n * weights.get(w, unseen) for w, n in terms(text).items()}
         return found, math.sqrt(sum(v * v for v in found.values()))
 
-    templates = [(name, *vector(text)) for name, text in TEMPLATES]
+    templates = [(name, *vector(text), terms(text).total(), _NAMES.intersection(terms(text))) for name, text in TEMPLATES]
+    by_length = sorted(templates, key=lambda t: -t[3])
 
     def match(text: str) -> tuple:
         best = (0.0, None)
         for passage in passages(text):
             found, norm = vector(passage)
-            for name, template, size in templates:
-                score = sum(v * found.get(w, 0.0) for w, v in template.items()) / (size * norm or 1.0)
-                if score > best[0]:
-                    best = score, name
+            for name, template, size, _, names in templates:
+                if names <= found.keys():
+                    score = sum(v * found.get(w, 0.0) for w, v in template.items()) / (size * norm or 1.0)
+                    if score > best[0]:
+                        best = score, name
+        lower = text.lower()
+        if best[0] < min_similarity and _CUE(lower):
+            best = max(best, in_running_text(text), key=lambda b: b[0])
         if best[0] >= min_similarity:
             return best[1], best[0]
-        lower = text.lower()
         if ("reserved" in lower or "proprietary" in lower) and _RESERVED(lower):
             return PROPRIETARY, 1.0
         return None, best[0]
 
+    def in_running_text(text: str) -> tuple:
+        """The closest licence over all runs of words, of those that are close enough. A run must hold
+        the template's version too, as licences are also mentioned in passing."""
+        words, best, longest = word_list(text), (0.0, None), 0
+        known, norms = set(words), {}
+        idf = [weights.get(w, unseen) for w in words]
+        squares = [v * v for v in idf]
+        for name, template, size, length, names in by_length:
+            needed = names.union(filter(bytes.isdigit, template)) if names else names
+            if length >= len(words) or not needed <= known:
+                continue
+            dots = sums([template.get(w, 0.0) * v for w, v in zip(words, idf)], length)
+            for word in needed:
+                dots = np.where(sums([w == word for w in words], length) > 0, dots, 0.0)
+            # a repeated word only lengthens a vector, so the similarity is no higher than this
+            if (dots / (size * np.sqrt(sums(squares, length)))).max() < min_similarity:
+                continue
+            if length not in norms:
+                norms[length] = np.sqrt(squared_norms(words, squares, length))
+            score = float((dots / (size * norms[length])).max())
+            # a much shorter notice may be a part of the longer one
+            if score >= min_similarity and score > best[0] + (0.05 if length < 0.9 * longest else 0):
+                best, longest = (score, name), length
+        return best
+
     return match
 
 

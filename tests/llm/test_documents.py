@@ -124,3 +124,15 @@ def test_each_notice_gives_its_own_licence(spark):
     got = {r.doc_id: r.stated_license for r in scan_licenses(
         spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert [got[i] for i in range(len(notices))] == [name for name, _ in notices]
+
+
+def test_notices_within_longer_lines(spark):
+    around = "Home, news and letters from the harbour, " * 12
+    bsd = next(text for name, text in reversed(TEMPLATES) if name == "BSD-3-Clause" and "binary form" in text)
+    rows = [(1, "a", "Home | About | Contact | Licensed under CC BY 4.0 | Terms of use | Privacy and cookies | Site map | Help"),
+            (2, "b", f"{around} {TEMPLATES[1][1]} {around}"), (3, "c", f"{around} {bsd.replace('copyright holder', 'University')} {around}"),
+            (4, "d", f"{around} is licensed under the GNU Lesser General Public License v2.1 {around}"),
+            (5, "e", f"{around} a licence of the harbour, released under the new act {around}")]
+    got = {r.doc_id: r.stated_license for r in scan_licenses(
+        spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    assert got == {1: "CC-BY-4.0", 2: "MIT", 3: "BSD-3-Clause", 4: "LGPL-2.1", 5: None}
