@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import re
 from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import repeat
@@ -37,6 +38,20 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(_GAPS).split()
 
 
+#: Characters of scripts without spaces: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff"
+                       "\uf900-\ufaff\U00020000-\U0003ffff]")
+#: Their punctuation, and white space beyond ASCII.
+_WIDE_GAPS = re.compile("[\u3000-\u3004\u3008-\u3020\u30fb\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
+
+
+def units_of(text: str) -> list[bytes]:
+    """Words, and single characters where a script puts no spaces between words."""
+    if not text.isascii() and _UNSPACED.search(text):
+        text = _UNSPACED.sub(r" \g<0> ", _WIDE_GAPS.sub(" ", text))
+    return words_of(text)
+
+
 def rolling_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     """Karp-Rabin hash of every ``length`` ids in a row."""
     n = max(0, len(ids) - length + 1)
@@ -85,7 +100,7 @@ class Benchmark:
     def __init__(self, items: list[tuple[int, str]], length: int):
         self.length, self.vocabulary = length, {}
         self.ids = [i for i, _ in items]
-        words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text)], np.int64) for _, text in items]
+        words = [np.array([self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in units_of(text)], np.int64) for _, text in items]
         self.sizes = [len(w) for w in words]
         seeds = [rolling_hashes(w, length) for w in words]
         owner = np.repeat(np.arange(len(items)), [len(s) for s in seeds])
@@ -93,11 +108,24 @@ class Benchmark:
         hashes = np.concatenate(seeds or [np.empty(0, np.uint64)])
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.owner, self.place = hashes[order], owner[order], place[order]
+        self.short = {}
+        for size in range(1, length):
+            owners = np.array([k for k, n in enumerate(self.sizes) if n == size], np.int64)
+            if len(owners):
+                whole = np.concatenate([rolling_hashes(words[k], size) for k in owners])
+                order = np.argsort(whole, kind="stable")
+                self.short[size] = whole[order], owners[order]
 
     def leaks(self, text: str, min_coverage: float) -> Iterator[tuple]:
         """(item id, tiles, covered words, item's words) of every item that the text covers enough."""
         number = self.vocabulary.get
-        ids = np.fromiter(map(number, words_of(text), repeat(0)), np.int64)
+        ids = np.fromiter(map(number, units_of(text), repeat(0)), np.int64)
+        for size, (whole, owners) in self.short.items():
+            runs = np.unique(rolling_hashes(ids, size))
+            begins, ends = np.searchsorted(whole, runs, "left"), np.searchsorted(whole, runs, "right")
+            for k in np.nonzero(begins < ends)[0]:
+                for owner in owners[begins[k]:ends[k]]:
+                    yield self.ids[owner], 1, size, size
         seeds = rolling_hashes(ids, self.length)
         first = np.searchsorted(self.hashes, seeds, "left")
         hit = np.nonzero((first < len(self.hashes)) & (self.hashes[np.minimum(first, len(self.hashes) - 1)] == seeds)
@@ -123,9 +151,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """One row per text and benchmark item that leaked into it: tiles, covered words,
     the item's words and their ratio.
 
-    Words are what ASCII punctuation and white space part, compared in lower case. Items shorter
-    than ``min_tile`` words can't be told from chance and never match; nor do null
-    texts. The benchmark is split by item hash into blocks of about ``block_chars``
+    Words are what ASCII punctuation and white space part, compared in lower case; in scripts
+    without spaces, such as Chinese, each character counts as a word. An item shorter than
+    ``min_tile`` words leaks where all its words stand in a row. Null texts never match. The benchmark is split by item hash into blocks of about ``block_chars``
     characters; each is sent to all tasks in turn and held against all texts, so
     memory stays bounded for a benchmark of any size.
     """

@@ -136,3 +136,12 @@ def test_notices_within_longer_lines(spark):
     got = {r.doc_id: r.stated_license for r in scan_licenses(
         spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
     assert got == {1: "CC-BY-4.0", 2: "MIT", 3: "BSD-3-Clause", 4: "LGPL-2.1", 5: None}
+
+
+def test_leaks_of_short_items_and_of_scripts_without_spaces(spark):
+    rows = [(1, "They asked: who wrote Hamlet? Nobody knew."), (2, "Hamlet, who wrote"), (3, "前文。北京是中华人民共和国的首都，人口很多。后文"),
+            (4, "เขาถามว่าเมืองหลวงของประเทศไทยคืออะไร"), (5, "北京")]
+    items = [(1, "Who wrote Hamlet"), (2, "北京是中华人民共和国的首都"), (3, "เมืองหลวงของประเทศไทย"), (4, "who wrote hamlet?"), (5, "?!")]
+    got = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"),
+                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in got) == [(1, 1, 1), (1, 4, 1), (3, 2, 1), (4, 3, 1)]
