@@ -99,7 +99,10 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Spans are ``kind:start:end`` in code points, end exclusive. Kind ``owned`` marks
     opaque strings that at most ``max_owners`` owners have. ``n_live`` counts the
     text's distinct values, of any kind, that so few owners have; ``n_copied`` those
-    that more have. A null text has no spans; a null owner counts as none.
+    that more have. A value that one owner has in many repositories is live: copying it
+    there doesn't make it public. ``live_repos`` tells it from one found once: it is the
+    number of repositories that have the text's most widespread live value, 0 without one.
+    A null text has no spans; a null owner counts as none.
     Ids must be unique; rows whose id repeats share their ``owned`` spans.
     """
     spark = docs.sparkSession
@@ -114,11 +117,12 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     judged = (values.join(ownership(values), "value").groupBy("id")
               .agg(F.collect_set(F.when(live & ~F.col("known"), F.struct("start", "end"))).alias("owned"),
                    F.size(F.collect_set(F.when(live, F.col("value")))).alias("n_live"),
-                   F.size(F.collect_set(F.when(~live, F.col("value")))).alias("n_copied")))
+                   F.size(F.collect_set(F.when(~live, F.col("value")))).alias("n_copied"),
+                   F.max(F.when(live, F.col("n_repos"))).alias("live_repos")))
     return (scanned.join(judged, F.col("key.id") == judged.id, "left")
             .select(F.col("key.id").alias(id_col), "n_assign", "n_access", "n_hex", "base_sha256",
                     _merge_spans(F.col("base"), F.col("owned")).alias("spans"),
-                    *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_copied"))))
+                    *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_copied", "live_repos"))))
 
 
 def _merge_spans(base, owned):
