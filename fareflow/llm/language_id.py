@@ -11,7 +11,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.batches import TEXTS_AT_ONCE, map_texts
+from fareflow.llm.batches import TEXTS_AT_ONCE, in_sample, map_text_lists
 from fareflow.session import table_path
 
 NGRAM_SIZES = (1, 2, 3)
@@ -52,15 +52,25 @@ class LanguageModel:
     log_likelihood: np.ndarray
     log_prior: np.ndarray
 
-    def predict(self, text: str) -> tuple[str, float]:
-        """The likeliest language and its posterior; undetermined and 0 without any letter."""
-        if not self.languages or not _HAS_LETTER(text):
-            return UNDETERMINED, 0.0
-        buckets, counts = np.unique(ngram_buckets(text), return_counts=True)
-        logs = self.log_prior + counts @ self.log_likelihood[buckets]
-        odds = np.exp(logs - logs.max())
-        best = int(odds.argmax())
-        return self.languages[best], float(odds[best] / odds.sum())
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """The likeliest language of each text and its posterior; undetermined and 0 without any letter.
+
+        The texts are the rows of one sparse matrix of n-gram counts, multiplied with the log
+        probabilities of a language at a time. Of equal odds, the language first in order wins.
+        """
+        found = [(UNDETERMINED, 0.0)] * len(texts)
+        known = [at for at, text in enumerate(texts) if self.languages and _HAS_LETTER(text)]
+        if known:
+            rows = [np.unique(ngram_buckets(texts[at]), return_counts=True) for at in known]
+            buckets, counts = (np.concatenate(part) for part in zip(*rows))
+            starts = np.cumsum([0, *(len(b) for b, _ in rows[:-1])])
+            logs = self.log_prior + np.stack([np.add.reduceat(counts * of_language[buckets], starts)
+                                              for of_language in self.log_likelihood.T], axis=1)
+            odds = np.exp(logs - logs.max(axis=1, keepdims=True))
+            best, sums = odds.argmax(axis=1), odds.sum(axis=1)
+            for at, language, score in zip(known, best, odds.max(axis=1) / sums):
+                found[at] = self.languages[language], float(score)
+        return found
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -71,10 +81,9 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     Tasks send one count per language and bucket, which Spark adds up; the driver
     receives languages x buckets numbers however many rows were counted.
     """
-    usable = labelled.select(F.xxhash64(id_col).alias("pick"), F.col(lang_col).alias("lang"),
+    usable = labelled.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"),
                              F.col(text_col).alias("text")).where("lang IS NOT NULL AND text IS NOT NULL")
-    share = min(1.0, training_texts / max(1, usable.count()))
-    sample = usable.where(F.pmod("pick", F.lit(1_000_000)) < int(share * 1_000_000)).select("lang", "text")
+    sample = usable.where(in_sample(F.col("id"), training_texts, usable.count())).select("lang", "text")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
@@ -101,11 +110,11 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """Predicted language and its posterior for every text; ``und`` and 0 for a
-    null text or one without letters. The model, a few megabytes whatever the
-    corpus, is broadcast."""
+    null text or one without letters. Each row is judged on its own, repeated ones
+    too. The model, a few megabytes whatever the corpus, is broadcast."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return map_texts(F.col(id_col), F.col(text_col), docs, "lang_pred string, score double",
-                     lambda: shared.value.predict)
+    return map_text_lists(F.col(id_col), F.col(text_col), docs, "lang_pred string, score double",
+                          lambda: shared.value.predict)
 
 
 def held_out(id_col: str = "doc_id"):

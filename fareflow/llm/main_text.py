@@ -22,7 +22,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareflow.llm.batches import map_texts
+from fareflow.llm.batches import in_sample, map_texts
 from fareflow.session import table_path
 
 #: About this many pages are parsed to fit the trees.
@@ -46,7 +46,16 @@ AROUND_WORDS = {"nav", "navigation", "navbar", "menu", "header", "masthead", "fo
                 "advert", "advertisement", "sponsored", "promo", "banner", "cookie", "consent", "notice", "popup",
                 "modal", "form", "search", "subscribe", "newsletter", "login", "comment", "comments", "disqus",
                 "reply", "replies", "related", "recommended", "share", "social", "breadcrumb", "breadcrumbs",
-                "pagination", "pager", "widget", "toolbar", "complementary", "contentinfo", "dialog", "alert"}
+                "pagination", "pager", "widget", "toolbar", "complementary", "contentinfo", "dialog", "alert",
+                # German
+                "werbung", "anzeige", "anzeigen", "kommentar", "kommentare", "kopfzeile", "fusszeile", "seitenleiste",
+                "hinweis", "suche", "anmeldung",
+                # French
+                "publicite", "pub", "commentaire", "commentaires", "entete", "recherche", "avis",
+                # Spanish
+                "publicidad", "anuncio", "anuncios", "comentario", "comentarios", "cabecera", "buscar", "aviso"}
+#: A name with one of these tells what an element lacks or also has, as in ad-free, no-sidebar or has-comments.
+STATE_WORDS = {"free", "no", "non", "not", "without", "has", "with"}
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -116,7 +125,8 @@ class Page(HTMLParser):
         if tag in VOID:
             self.run.append(" " if tag == "br" else "")
             return
-        named = {w for k, v in attrs if k in ("class", "id", "role") for w in _WORD.findall((v or "").lower())}
+        names = [_WORD.findall(name) for k, v in attrs if k in ("class", "id", "role") for name in (v or "").lower().split()]
+        named = {word for words in names if not STATE_WORDS.intersection(words) for word in words}
         if tag not in INLINE or named & AROUND_WORDS:
             self.flush()
             parent = self.nodes[at]
@@ -160,25 +170,28 @@ def parse_page(html: str) -> Page:
 
 
 def node_features(page: Page, named: bool = True, deeper: int = 0) -> np.ndarray:
-    """A row per node. The last value says what the nearest name on or above it speaks
+    """A row per node: how the element around it reads, then its own subtree. The last value says what the nearest name on or above it speaks
     of: 1 an article, -1 what surrounds one. Without ``named``, as if nothing had a name. ``deeper`` adds to every node's depth."""
     total = max(1, page.nodes[0].chars)
     says = [0] * len(page.nodes)
     for at, node in enumerate(page.nodes[1:], 1):
         says[at] = -1 if node.words & AROUND_WORDS else 1 if node.words & ARTICLE_WORDS else says[node.parent]
+    around = [page.nodes[max(n.parent, 0)] for n in page.nodes]
     return np.array([(
-        math.log1p(n.chars), n.chars / total, n.link_chars / max(1, n.chars), n.tags / max(1, n.chars) * 100,
+        p.chars / max(1, p.blocks), p.link_chars / max(1, p.chars), math.log1p(n.chars), n.chars / total, n.link_chars / max(1, n.chars), n.tags / max(1, n.chars) * 100,
         n.chars / max(1, n.blocks), n.stops / max(1, n.chars) * 100, n.depth + deeper, n.sibling,
         page.nodes[n.parent].children if n.parent >= 0 else 1, n.children,
-        named * says[at]) for at, n in enumerate(page.nodes)])
+        named * says[at]) for at, (n, p) in enumerate(zip(page.nodes, around))])
 
 
 def with_insert(html: str, page: Page) -> str:
     """``html`` with some of its own text repeated inside the article, under a name for
-    what surrounds articles: long comments and notices read like an article."""
+    what surrounds articles: long comments and notices read like an article. The article
+    then ends with a paragraph of a few words, as many do."""
     name = sorted(AROUND_WORDS)[len(html) % len(AROUND_WORDS)]
     texts = [escape(text) for _, text in page.blocks[-4:]]
     insert = f'<div class="{name}"><p>' + "</p><p>".join(texts) + "</p></div>"
+    insert += "<p>" + " ".join(texts[0].split()[:2 + len(html) % 9]) + "</p>" if texts else ""
     return re.sub(r"(?=</(?:article|main)>)", lambda _: insert, html, count=1)
 
 
@@ -240,9 +253,8 @@ def fit_trees(pages: DataFrame, id_col: str = "page_id", html_col: str = "html",
     gives away. With no such page there are no trees,
     and every node stays.
     """
-    usable = pages.select(F.xxhash64(id_col).alias("pick"), F.col(html_col).alias("html")).where("html IS NOT NULL")
-    share = min(1.0, training_pages / max(1, usable.count()))
-    sample = usable.where(F.pmod("pick", F.lit(1_000_000)) < int(share * 1_000_000)).select("html")
+    usable = pages.select(F.col(id_col).alias("id"), F.col(html_col).alias("html")).where("html IS NOT NULL")
+    sample = usable.where(in_sample(F.col("id"), training_pages, usable.count())).select("html")
 
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for html in (h for batch in batches for h in batch.column(0).to_pylist()):
