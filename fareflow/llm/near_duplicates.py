@@ -158,7 +158,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Two texts are linked when 100 x shared shingles >= ``min_percent`` x all their
     shingles. Ids are integers. Texts without words, null ones included, and rows
     without an id are linked to nothing and stay. Rows that repeat an id with
-    another text count as texts of their own that share a component.
+    another text are texts of their own, each with its own links and component.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "near-duplicates")
 
@@ -166,28 +166,32 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    features = saved(map_texts(F.col("id"), F.col("text"), texts, (
-        "n_shingles long, digest binary, buckets array<long>, signature array<long>"), _features(shingle_words)),
-        "features")
+    texts = docs.select(F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version")).alias("key"),
+                        F.col(text_col).alias("text"))
+    features = saved(map_texts(F.col("key"), F.col("text"), texts, (
+        "n_shingles long, digest binary, buckets array<long>, signature array<long>"), _features(shingle_words))
+        .select("key.*", "n_shingles", "digest", "buckets", "signature"), "features")
     classes = saved(features.where("n_shingles > 0 AND id IS NOT NULL").groupBy("digest")
-                    .agg(F.min("id").alias("id"), F.first(F.struct("n_shingles", "buckets", "signature")).alias("of"))
-                    .select("digest", "id", "of.*"), "classes")
+                    .agg(F.min(F.struct("id", "version")).alias("key"),
+                         F.first(F.struct("n_shingles", "buckets", "signature")).alias("of"))
+                    .select("digest", "key.*", "of.*"), "classes")
 
+    # Counts and leaders are saved before they are joined: only a join with a table is split where a key is hot.
     buckets = classes.select("id", F.explode("buckets").alias("bucket"))
-    shared = saved(buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"),
-                   "shared")
+    crowded = saved(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "crowded")
+    shared = saved(buckets.join(crowded, "bucket"), "shared")
     known = shared.groupBy("id").agg(F.sum("n").alias("popularity"))
-    leaders = (shared.join(known, "id").groupBy("bucket")
-               .agg(F.max(F.struct("popularity", -F.col("id"))).alias("top"))
-               .select("bucket", (-F.col("top.col2")).alias("leader")))
+    leaders = saved(shared.join(known, "id").groupBy("bucket")
+                    .agg(F.max(F.struct("popularity", -F.col("id"))).alias("top"))
+                    .select("bucket", (-F.col("top.col2")).alias("leader")), "leaders")
     members = saved(shared.join(leaders, "bucket").select("leader", "id").distinct()
-                    .join(classes.select("id", "n_shingles", "signature"), "id"), "members")
-    blocks = members.groupBy("leader").agg(F.ceil(F.greatest(
-        F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+                    .join(classes.select("id", "version", "n_shingles", "signature"), "id"), "members")
+    blocks = saved(members.groupBy("leader").agg(F.ceil(F.greatest(
+        F.count("*") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")), "blocks")
     block = F.when(F.col("id") == F.col("leader"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(
         F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")))
-    cells = saved(members.join(blocks, "leader").join(texts.dropDuplicates(["id"]), "id")
+    cells = saved(members.join(blocks, "leader").join(texts.select("key.*", "text").dropDuplicates(["id", "version"]),
+                                                      ["id", "version"])
                   .select("leader", "id", F.col("id").alias("label"), "blocks", "signature", "text",
                           F.explode(block).alias("block")), "cells")
 
@@ -210,7 +214,7 @@ def _link_across(large: DataFrame, component: DataFrame, words_each: int, min_pe
                 .withColumn("label", F.coalesce("component", "id")).drop("component"))
     home = labelled.where("id = leader").select("leader", F.col("label").alias("home"))
     apart = labelled.join(home, "leader").where("label <> home").drop("home")
-    parts = apart.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts"))
+    parts = saved(apart.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("parts")), "parts")
     part = F.pmod(F.xxhash64("id", F.lit(1)), "parts").cast("int")
     columns = ["leader", "id", "label", "signature", "text", "block", "part"]
     met = (apart.join(parts, "leader").withColumn("part", part)

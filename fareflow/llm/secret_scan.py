@@ -102,11 +102,11 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     that more have. A value that one owner has in many repositories is live: copying it
     there doesn't make it public. ``live_repos`` tells it from one found once: it is the
     number of repositories that have the text's most widespread live value, 0 without one.
-    A null text has no spans; a null owner counts as none.
+    A null text has no spans; a null owner counts as none. An empty table gives an empty result.
     Ids must be unique; rows whose id repeats share their ``owned`` spans.
     """
     spark = docs.sparkSession
-    path = new_work_dir(spark, "secret-scan")
+    path, owners = new_work_dir(spark, "secret-scan"), new_work_dir(spark, "secret-owners")
     map_texts(F.struct(F.col(id_col).alias("id"), F.col(repo_col).alias("repo"),
                        F.col(owner_col).alias("owner")).alias("key"), F.col(text_col), docs,
               "n_assign long, n_access long, n_hex long, base_sha256 string, base string,"
@@ -114,7 +114,8 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     scanned = spark.read.parquet(path)
     values = scanned.select("key.*", F.explode("found").alias("found")).select("id", "repo", "owner", "found.*")
     live = F.col("n_owners") <= max_owners
-    judged = (values.join(ownership(values), "value").groupBy("id")
+    ownership(values).write.parquet(owners)  # read from a table, its join splits a value that many texts have
+    judged = (values.join(spark.read.parquet(owners), "value").groupBy("id")
               .agg(F.collect_set(F.when(live & ~F.col("known"), F.struct("start", "end"))).alias("owned"),
                    F.size(F.collect_set(F.when(live, F.col("value")))).alias("n_live"),
                    F.size(F.collect_set(F.when(~live, F.col("value")))).alias("n_copied"),

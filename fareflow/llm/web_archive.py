@@ -161,14 +161,17 @@ def archive_captures(pages: DataFrame, folder: str, id_col: str = "page_id", url
     """Write a record per page under ``folder`` and return the archives' paths.
 
     Of equal payloads of ``min_revisit_bytes`` or more, the page with the largest id
-    is stored and the others refer to it. A null html is an empty payload. Pages are
-    joined to the winner of their payload's digest; a payload that many pages share
-    is reduced in every task first, and adaptive execution splits its join.
+    is stored and the others refer to it. A null html is an empty payload; rows that
+    repeat an id get a record each. Pages are joined to the winner of their payload's
+    digest. The winners are saved first: adaptive execution then splits the join, and
+    with it the archive, of a payload that many pages share.
     """
     rows = pages.select(F.col(id_col).alias("number"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    first = rows.groupBy("digest").agg(F.max("number").alias("first"))
+    winners = new_work_dir(pages.sparkSession, "payload-winners")
+    rows.groupBy("digest").agg(F.max("number").alias("first")).write.parquet(winners)
+    first = pages.sparkSession.read.parquet(winners)
     refers = (F.col("first") != F.col("number")) & (F.length("payload") >= min_revisit_bytes)
     return write_archives(rows.join(first, "digest", "left").select(
         F.col("number").cast("string").alias("id"), F.col("url").cast("string").alias("url"), "payload",

@@ -35,6 +35,9 @@ def test_copies_match_all_pairs(spark, odd, monkeypatch):
         monkeypatch.setattr("fareflow.llm.near_duplicates.BLOCK_TEXTS", texts)
         got = {r.doc_id: r.component_id for r in near_duplicates(docs, shingle_words=2).collect()}
         assert got == dict(enumerate(low))
+    again = [(1, rows[0][1]), (1, "a b c d e f"), (2, "a b c d e f g"), (3, "x y z")]  # an id with two texts keeps the links of both
+    got = near_duplicates(spark.createDataFrame([*again, (0, rows[0][1])], docs.schema), shingle_words=2).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(0, 0), (1, 0), (1, 1), (2, 1), (3, 3)}
     found = near_duplicates(odd).collect()
     assert len(found) == odd.count() and {r.doc_id for r in found if not r.kept} == {4}
     assert near_duplicates(odd.limit(0)).count() == 0
@@ -83,6 +86,21 @@ def test_main_text_without_what_surrounds_it(spark, sf001):
     assert got == {1: f"Head & line\n{long.strip()}\nSecond part.", 2: "", 3: ""}
 
 
+def test_main_text_of_other_layouts(spark, sf001):
+    """Names that say what an element lacks, names in other languages, and pages that name nothing."""
+    trees = fit_trees(spark.read.parquet(f"{sf001}/pages.parquet"))
+    long = ("A sentence of the article, with enough words in it to be read. " * 3).strip()
+    pages = [
+        (f"<article class='ad-free story'><h1>Title</h1><p>{long}<p>{long}</article>", f"Title\n{long}\n{long}"),
+        (f"<main><h1>Title</h1><p>{long}</p><div class=werbung><p>Kauf jetzt, alles billig.</p></div><p>{long}</p>"
+         f"<div id=kommentare><p>{long}</p></div></main>", f"Title\n{long}\n{long}"),
+        (f"<div><ul><li><a href=/>Home</a><li><a href=/b>News</a></ul></div><div><h1>Title</h1><p>{long}<p>{long}<p>{long}"
+         f"<p>The end.</div><div><a href=/x>About us</a></div>", f"Title\n{long}\n{long}\n{long}\nThe end."),
+        (f"<div><div><p>{long}<p>Short one.<p>{long}<p>Done then.</div></div>", f"{long}\nShort one.\n{long}\nDone then.")]
+    frame = spark.createDataFrame([(i, "u", html) for i, (html, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_text(frame, trees).collect()} == {i: t for i, (_, t) in enumerate(pages)}
+
+
 def test_licenses_come_from_the_nearest_folder(spark):
     rows = [(1, "r/LICENSE", "Released under the MIT License."), (2, "r/a/b/x.py", "code"), (3, "r/a/LICENSE", None),
             (4, "r/c/LICENSE", "Licensed under the Apache License, Version 2.0."), (5, "r/c/d/y.py", ""), (6, None, "z"),
