@@ -2,6 +2,10 @@
 
 Every stage takes the documents so far and returns documents with the same columns;
 the last returns the token ids. Between stages the documents are written as Parquet.
+
+Ids should be unique. Where one repeats or is null, each text is still judged by itself
+for language, leaks and secrets. Among near copies, rows with one id stay or go
+together, and rows without an id stay.
 """
 
 from __future__ import annotations
@@ -9,7 +13,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.llm.byte_bpe import encode_texts
@@ -23,12 +27,18 @@ from fareflow.session import new_work_dir, table_path
 MIN_LANGUAGE_SCORE = 0.5
 
 
+def document_key() -> Column:
+    """Tells documents apart even where ids repeat or are null; equal for equal texts of one id."""
+    return F.concat_ws(":", "doc_id", F.xxhash64("text"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and those without letters,
     or with odds too even between languages."""
-    found = identify_languages(docs, fit_languages(docs.where(~held_out())))
+    known = fit_languages(docs.where(~F.coalesce(held_out(), F.lit(True))))
+    found = identify_languages(docs.select(document_key().alias("document"), "text"), known, "document")
     sure = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(sure.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(sure, document_key() == sure.document, "left_semi")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -39,15 +49,17 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold most of a benchmark item."""
-    leaks = find_leaks(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaks = find_leaks(docs.select(F.xxhash64(document_key()).alias("document"), "text"),
+                       spark.read.parquet(table_path(tables_dir, "benchmark")), "document")
+    return docs.join(leaks, F.xxhash64(document_key()) == leaks.document, "left_anti")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace credentials in the texts; no document goes."""
-    spans = scan_secrets(docs).where("spans <> ''").select("doc_id", "spans").dropDuplicates(["doc_id"])
-    text = redact(F.col("text"), F.coalesce("spans", F.lit("")))
-    return (docs.join(spans, "doc_id", "left").withColumn("text", text)
+    spans = (scan_secrets(docs.select(document_key().alias("secret_key"), "doc_id", "text", "source"), "secret_key")
+             .where("spans <> ''").select("secret_key", F.col("spans").alias("secret_spans")).dropDuplicates(["secret_key"]))
+    text = redact(F.col("text"), F.coalesce("secret_spans", F.lit("")))
+    return (docs.join(spans, document_key() == spans.secret_key, "left").withColumn("text", text)
             .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns))
 
 
