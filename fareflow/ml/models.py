@@ -6,9 +6,10 @@ regressor and a final renaming stage. It reads the eight model inputs of
 :mod:`fareflow.ml.features` and adds ``prediction``; saving it saves all of
 that as one folder, and loading it restores the same predictions.
 
-Tree models grow on binned features (``max_bins`` thresholds per feature), and
-MLlib caps tree depth at 30. Two of the eight models have no exact MLlib
-counterpart and are stand-ins, marked in :data:`STAND_INS`.
+MLlib's tree models grow on binned features (``max_bins`` thresholds per feature)
+to a depth of 30 at most. Two of the eight models have no counterpart in MLlib:
+extremely randomized trees (:mod:`fareflow.ml.random_trees`) and boosting with an L2
+leaf penalty (:mod:`fareflow.ml.penalized_boosting`). Units with these can't be saved.
 """
 
 from __future__ import annotations
@@ -24,17 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareflow.ml import features as fx
+from fareflow.ml.penalized_boosting import PenalizedBoosting
+from fareflow.ml.random_trees import RandomTrees
 from fareflow.session import materialize
 
 MODEL_NAMES = ("linear", "ridge", "lasso", "decision_tree", "random_forest", "randomized_forest",
                "gradient_boosting", "deep_boosting")
-# Models fitted with a close MLlib substitute rather than the named algorithm.
-STAND_INS = {
-    "randomized_forest": "random forest without bootstrap, one third of the features per split; "
-                         "thresholds are the best binned ones, not random",
-    "deep_boosting": "squared-loss boosting from the mean, depth 6, rate 0.3, 100 rounds, "
-                     "with first-order trees and no L2 leaf penalty",
-}
 
 FEATURES_VECTOR = "scaled_features"
 RAW_PREDICTION = "_raw_prediction"
@@ -79,20 +75,14 @@ def estimator(name: str, n_train: int, label_std: float, trees: TreeSettings | N
         return RandomForestRegressor(numTrees=100, featureSubsetStrategy="all", bootstrap=True,
                                      subsamplingRate=1.0, maxDepth=t.max_depth, **tree_common)
     if name == "randomized_forest":
-        return RandomForestRegressor(numTrees=100, featureSubsetStrategy="onethird", bootstrap=False,
-                                     subsamplingRate=1.0, maxDepth=t.max_depth, **tree_common)
-    if name in BOOSTING:
-        return BoostedTrees(**BOOSTING[name], tree_params=tree_common)
+        return RandomTrees(FEATURES_VECTOR, RAW_PREDICTION, trees=100, seed=t.seed)
+    if name == "gradient_boosting":
+        return BoostedTrees(rounds=100, rate=0.1, depth=3, tree_params=tree_common)
+    if name == "deep_boosting":
+        return PenalizedBoosting(FEATURES_VECTOR, RAW_PREDICTION, rounds=100, rate=0.3, depth=6, penalty=1.0)
     raise ValueError(f"unknown model {name!r}")
 
 
-# Squared-loss boosting settings: rounds, learning rate, tree depth.
-BOOSTING = {
-    "gradient_boosting": dict(rounds=100, rate=0.1, depth=3),
-    "deep_boosting": dict(rounds=100, rate=0.3, depth=6),
-}
-
-
 @dataclass
 class BoostedTrees:
     """Gradient boosting for squared loss that starts from the mean label.

@@ -59,16 +59,13 @@ def prepared_split(spark: SparkSession, tables_dir: str) -> mx.PreparedSplit:
 
 
 def fit_and_predict(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Fit one model on the training rows; its predictions for the test rows. If the
-    model stands in for another algorithm, the metadata of ``predicted`` says so."""
+    """Fit one model on the training rows; its predictions for the test rows."""
     prepared = prepared_split(spark, tables_dir)
     try:
         unit = mx.fit_unit(prepared, name)
         out = mx.predict_prepared(unit, prepared.test).select(
             "row_id", F.col("price").cast("int").alias("price"), F.col("prediction"))
-        stand_in = {"stand_in": mx.STAND_INS[name]} if name in mx.STAND_INS else {}
-        return out.checkpoint(eager=True).select(
-            "row_id", "price", F.col("prediction").alias("predicted", metadata=stand_in))
+        return out.checkpoint(eager=True).withColumnRenamed("prediction", "predicted")
     finally:
         prepared.unpersist()
 
@@ -94,8 +91,8 @@ def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_randomized_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stand-in: see ``fareflow.ml.models.STAND_INS``."""
-    return fit_and_predict(spark, tables_dir, "randomized_forest")
+    """Extremely randomized trees; ``method`` names the algorithm."""
+    return fit_and_predict(spark, tables_dir, "randomized_forest").withColumn("method", F.lit("randomized_forest"))
 
 
 def fit_gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,15 +100,14 @@ def fit_gradient_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_deep_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stand-in: see ``fareflow.ml.models.STAND_INS``."""
-    return fit_and_predict(spark, tables_dir, "deep_boosting")
+    """Boosting with an L2 penalty on leaf values; ``method`` names the algorithm."""
+    return fit_and_predict(spark, tables_dir, "deep_boosting").withColumn("method", F.lit("deep_boosting"))
 
 
 def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = mx.MODEL_NAMES,
                    parallelism: int = 4) -> DataFrame:
     """All models fitted on one persisted split; hold-out errors side by side.
-    Only adjusted R² is rounded (6 places), from the unrounded R². The metadata of
-    ``model`` names the models that stand in for another algorithm.
+    Only adjusted R² is rounded (6 places), from the unrounded R².
 
     Up to ``parallelism`` fits run at once from driver threads, as MLlib's own
     model selection does, so small fits use the cores a large one leaves idle.
@@ -132,24 +128,25 @@ def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
             rows = list(pool.map(evaluate, names))
     finally:
         prepared.unpersist()
-    out = spark.createDataFrame(rows, "model string, mae double, adj_r2 double, rmse double, mse double, r2 double")
-    stand_ins = {"stand_ins": {name: mx.STAND_INS[name] for name in names if name in mx.STAND_INS}}
-    return out.select(F.col("model").alias("model", metadata=stand_ins), *out.columns[1:])
+    return spark.createDataFrame(rows, "model string, mae double, adj_r2 double, rmse double, mse double, r2 double")
 
 
-def model_root(spark: SparkSession, tables_dir: str) -> str:
-    """Folder holding the versions of the fare unit trained on ``tables_dir``."""
-    return stable_work_dir(spark, "fare-model", tables_dir)
+TRAINED_MODEL, SERVING_MODEL = "fare-model", "serving-model"
 
 
-def new_model_path(spark: SparkSession, tables_dir: str) -> str:
+def model_root(spark: SparkSession, tables_dir: str, kind: str = TRAINED_MODEL) -> str:
+    """Folder holding the versions of the fare unit trained on ``tables_dir``, or of the one to serve."""
+    return stable_work_dir(spark, kind, tables_dir)
+
+
+def new_model_path(spark: SparkSession, tables_dir: str, kind: str = TRAINED_MODEL) -> str:
     """A new version folder; names sort by training time."""
-    return f"{model_root(spark, tables_dir)}/{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    return f"{model_root(spark, tables_dir, kind)}/{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_model_path(spark: SparkSession, tables_dir: str) -> str | None:
+def latest_model_path(spark: SparkSession, tables_dir: str, kind: str = TRAINED_MODEL) -> str | None:
     """The newest complete version of the fare unit, if any."""
-    root = model_root(spark, tables_dir)
+    root = model_root(spark, tables_dir, kind)
     if not path_exists(spark, root):
         return None
     versions = sorted(p for p in list_folders(spark, root) if path_exists(spark, f"{p}/metadata"))
