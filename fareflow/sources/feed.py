@@ -62,13 +62,15 @@ def payload_problem(value: Column) -> Column:
 
     The parser stops at the end of a value and ignores what follows. The payload is
     therefore parsed as the first member of an object: the member after it is found
-    only if the payload is exactly one value. A name may repeat.
+    only if the payload ends with a value. Parsed as the items of an array, it must be
+    the only one, as ``{...},"x":1`` ends with a value too. A name may repeat.
     """
     text = value.cast("string")
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
     whole = F.from_json(F.concat(F.lit('{"payload":'), text, F.lit(',"end":true}')),
                         "payload map<string,string>, end boolean",
                         {"allowSingleQuotes": "false", "allowNumericLeadingZeros": "false"})
-    names = F.when(F.is_valid_utf8(text) & whole["end"], F.map_keys(whole["payload"]))
+    names = F.when(F.is_valid_utf8(text) & whole["end"] & alone, F.map_keys(whole["payload"]))
     return (F.when(names.isNull(), F.lit("malformed"))
             .when(F.size(F.array_except(F.array(*map(F.lit, PAYLOAD_KEYS)), names)) > 0, F.lit("missing_field")))
 
