@@ -18,23 +18,35 @@ from fareflow import schemas
 from fareflow.functions import parsing
 from fareflow.operators import analytics, cleaning, profiling
 from fareflow.schemas import WAREHOUSE_CATEGORIES, WAREHOUSE_COLUMNS
-from fareflow.session import code_fingerprint, derived_table, input_fingerprint, new_work_dir, table_path
+from fareflow.session import (TABLE_SCOPE_CONF, code_fingerprint, input_fingerprint, new_work_dir, stable_work_dir,
+                              table_path)
+from fareflow.sources import intake
 from fareflow.sources import warehouse as wh
 
 FLIGHTS_VIEW = "flights"
 
 
 def warehouse_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The warehouse table derived from the landed raw records.
+    """The warehouse table derived from the landed raw records, up to date.
 
-    It is built once per version of the raw files and of the cleaning code and
-    kept in the shared checkpoint folder; every report then scans the cleaned
-    table instead of parsing and deduplicating the raw records again.
+    All reports read this one table in the shared checkpoint folder. Landed files
+    that it lacks are cleaned and added first; those it has are not read again.
     """
+    return intake.read_rows(spark, _taken_in(spark, tables_dir)).select(*WAREHOUSE_COLUMNS)
+
+
+def _taken_in(spark: SparkSession, tables_dir: str) -> str:
+    """Bring the warehouse table up to date and return its folder. Changed cleaning code starts a new one."""
     raw_path = table_path(tables_dir, "fare_landed")
-    key = input_fingerprint(spark, raw_path) + code_fingerprint(cleaning, parsing, schemas)
-    return derived_table(spark, "warehouse", key,
-                         lambda: cleaning.clean_for_warehouse(spark.read.parquet(raw_path)))
+    root = stable_work_dir(spark, "warehouse-table", "|".join(
+        (raw_path, code_fingerprint(cleaning, parsing, schemas, intake), spark.conf.get(TABLE_SCOPE_CONF, ""))))
+    intake.take_in(spark, spark.read.parquet(raw_path), root, input_fingerprint(spark, raw_path)[:16])
+    return root
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean the landed files that the warehouse table lacks, and return its log: one row per file."""
+    return intake.read_log(spark, _taken_in(spark, tables_dir))
 
 
 def flights_view(spark: SparkSession, tables_dir: str, name: str = FLIGHTS_VIEW) -> DataFrame:
@@ -240,6 +252,18 @@ def warehouse_table_sql(extra: tuple[str, ...] = ()) -> str:
 
 WAREHOUSE_TABLE_SQL = warehouse_table_sql()
 
+REFRESH_WAREHOUSE_SQL = warehouse_table_sql(("source_file",)) + f"""
+, _turns AS (
+  SELECT source_file, row_number() OVER (
+    PARTITION BY {", ".join(WAREHOUSE_COLUMNS)}, dep_clock, arr_clock ORDER BY source_file) AS turn FROM _wt_rows
+), _kept AS (
+  SELECT source_file, count(*) AS kept_rows, count(*) FILTER (WHERE turn = 1) AS added_rows FROM _turns GROUP BY 1
+), _files AS (SELECT source_file, count(*) AS landed_rows FROM fare_landed GROUP BY 1)
+SELECT source_file, landed_rows, coalesce(kept_rows, 0) AS kept_rows, coalesce(added_rows, 0) AS added_rows,
+       CAST(sum(coalesce(added_rows, 0)) OVER (ORDER BY source_file) AS BIGINT) AS warehouse_rows
+FROM _files LEFT JOIN _kept USING (source_file)
+"""
+
 CLEAN_FOR_WAREHOUSE_SQL = WAREHOUSE_TABLE_SQL + "SELECT * FROM flights"
 FLIGHT_COUNT_SQL = WAREHOUSE_TABLE_SQL + "SELECT count(*) AS flights FROM flights"
 ROUTE_AVG_DURATION_SQL = WAREHOUSE_TABLE_SQL + (
