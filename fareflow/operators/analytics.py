@@ -119,7 +119,7 @@ def box_stats(df: DataFrame, by: str, value: str = "price") -> DataFrame:
 
     Values are first reduced to ``(group, value, count)``; the whiskers are then
     found over those distinct values with the group's quartiles, a table of
-    one row per group that is broadcast after a size check.
+    one row per group.
     """
     counts = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("n"))
     quart = counts.groupBy(by).agg(

@@ -101,10 +101,8 @@ def category_code_density(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Errors of predicting each row's price by its ticket class's mean price.
 
-    The class means form a table of one row per class, joined back after a size
-    check; the metrics are then one aggregation.
+    The class means form a table of one row per class; the metrics are one aggregation.
     """
-
     rows = modelling_table(spark, tables_dir, checkpoint=True)
     means = rows.groupBy("ticket_class").agg(F.avg("price").alias("prediction"))
     scored = rows.join(means, "ticket_class")
