@@ -13,10 +13,11 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,16 +28,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fareflow.llm.batches import map_texts
+from fareflow.llm.batches import map_text_lists
 from fareflow.llm.token_counts import byte_letters
 from fareflow.session import new_work_dir, table_path
 
-#: Words that the lexicon holds; about 3 MB in all. Others are merged as they come.
+#: Most words that the lexicon holds; about 3 MB in all. Others are merged as they come.
 LEXICON_WORDS = 100_000
 #: Distinct words a task counts, or remembers the ids of, before it starts afresh; bounds memory alone.
 WORDS_KEPT = 500_000
 
 
+#: Finds characters beyond Latin letters and usual punctuation. Without one, a text is composed already and
+#: lower-cases alike everywhere.
+_BEYOND_LATIN = re.compile("[^\x00-\u024f\u2010-\u2027]").search
+
+
 def compile_words(words: Iterable[tuple[bytes, list[int]]]) -> np.ndarray:
     """The lexicon of distinct (word, ids) as one array of 32-bit integers.
 
@@ -137,7 +143,7 @@ class WordTokenizer:
 
     def words(self, text: str) -> list[list[str]]:
         """The text's words, a list for each stretch between special tokens, which have lists of their own."""
-        return [[part] if at % 2 else self.cut(part.lower() if part.isascii() else self.normalize(part))
+        return [[part] if at % 2 else self.cut(self.normalize(part) if _BEYOND_LATIN(part) else part.lower())
                 for at, part in enumerate(self.at_special(text))]
 
     def merge(self, word: str) -> list[int]:
@@ -146,36 +152,36 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def codec(definition: str, lexicon_path: str) -> tuple[Callable[[str], list[int]], Callable[[Iterable[int]], str]]:
-    """The functions from a text to its token ids and from ids to text."""
+def codec(definition: str, lexicon_path: str) -> tuple[Callable[[list[str]], list[list[int]]], Callable[[list[int]], str]]:
+    """The functions from some texts to their token ids, and from ids to text."""
     tokenizer, lexicon = WordTokenizer(definition), Lexicon(np.load(lexicon_path, mmap_mode="r"))
     known: dict[str, list[int]] = {}
 
-    def encode(text: str) -> list[int]:
-        ids: list[int] = []
-        for at, words in enumerate(tokenizer.words(text)):
-            if at % 2:
-                ids.append(tokenizer.special[words[0]])
-                continue
-            if new := set(words).difference(known):
-                if len(known) >= WORDS_KEPT:
-                    known.clear()
-                    new = set(words)
-                fresh = list(new)
-                for word, number in zip(fresh, lexicon.find([w.encode() for w in fresh]).tolist()):
-                    known[word] = tokenizer.merge(word) if number < 0 else lexicon.ids_of(number)
-            ids += chain.from_iterable(map(known.__getitem__, words))
-        return ids
-
-    def decode(ids: Iterable[int]) -> str:
+    def encode(texts: list[str]) -> list[list[int]]:
+        cut = [tokenizer.words(text) for text in texts]
+        if len(known) >= WORDS_KEPT:
+            known.clear()
+        new = list(set(chain.from_iterable(words for parts in cut for words in parts[::2])).difference(known))
+        for word, number in zip(new, lexicon.find([word.encode() for word in new]).tolist()):
+            known[word] = lexicon.ids_of(number) if number >= 0 else tokenizer.merge(word)
+        return [[i for at, words in enumerate(parts) for i in (
+            [tokenizer.special[words[0]]] if at % 2 else chain.from_iterable(map(known.__getitem__, words)))]
+            if len(parts) > 1 else list(chain.from_iterable(map(known.__getitem__, parts[0]))) for parts in cut]
+
+    def decode(ids: list[int]) -> str:
         return " ".join(map(tokenizer.tokens.__getitem__, ids))
 
     return encode, decode
 
 
 def frequent_words(docs: DataFrame, definition: str, text_col: str = "text", most: int = LEXICON_WORDS) -> list[str]:
-    """The ``most`` words that all texts use most often, as the tokenizer cuts them. Ties go to the first in order."""
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    """The words that all texts use most often, as the tokenizer cuts them, ``most`` of them at most.
+
+    Words are taken by classes of about equal frequency, so the driver learns how many words each class
+    has and then receives whole classes only.
+    """
+    spark, path = docs.sparkSession, new_work_dir(docs.sparkSession, "word-counts")
+    shared = spark.sparkContext.broadcast(definition)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, counts = WordTokenizer(shared.value), Counter()
@@ -192,9 +198,13 @@ def frequent_words(docs: DataFrame, definition: str, text_col: str = "text", mos
                 counts.clear()
         yield sent()
 
-    found = (docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL").mapInArrow(count, "word string, n long")
-             .groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(most))
-    return [row.word for row in found.select("word").collect()]
+    (docs.select(F.col(text_col).alias("text")).where("text IS NOT NULL").mapInArrow(count, "word string, n long")
+     .groupBy("word").agg(F.sum("n").alias("n")).where("n > 1").select("word", F.floor(16 * F.log2("n")).alias("class"))
+     .write.parquet(path))
+    words = spark.read.parquet(path)
+    sizes = sorted(words.groupBy("class").count().collect(), reverse=True)
+    taken = [row["class"] for row, total in zip(sizes, accumulate(row["count"] for row in sizes)) if total <= most]
+    return [row.word for row in words.where(F.col("class") >= min(taken)).collect()] if taken else []
 
 
 def _codec_of(docs: DataFrame, tokenizer_file: str, text_col: str, lexicon_words: int) -> Callable[[], tuple]:
@@ -226,11 +236,11 @@ def encode_words(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """
     made = _codec_of(docs, tokenizer_file, text_col, lexicon_words)
 
-    def start() -> Callable[[str], tuple]:
+    def start() -> Callable[[list[str]], Iterable[tuple]]:
         encode, _ = made()
-        return lambda text: (encode(text),)
+        return lambda texts: ((ids,) for ids in encode(texts))
 
-    return map_texts(F.col(id_col), F.col(text_col), docs, "ids array<int>", start)
+    return map_text_lists(F.col(id_col), F.col(text_col), docs, "ids array<int>", start)
 
 
 def word_round_trip(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
@@ -242,17 +252,12 @@ def word_round_trip(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id"
     """
     made = _codec_of(docs, tokenizer_file, text_col, lexicon_words)
 
-    def start() -> Callable[[str], tuple]:
+    def start() -> Callable[[list[str]], Iterable[tuple]]:
         encode, decode = made()
+        return lambda texts: ((len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
+                               hashlib.sha256(decode(ids).encode()).hexdigest()) for ids in encode(texts))
 
-        def digests(text: str) -> tuple:
-            ids = encode(text)
-            return (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest(),
-                    hashlib.sha256(decode(ids).encode()).hexdigest())
-
-        return digests
-
-    return map_texts(F.col(id_col), F.col(text_col), docs,
+    return map_text_lists(F.col(id_col), F.col(text_col), docs,
                      "n_tokens long, ids_sha256 string, decoded_sha256 string", start)
 
 
