@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,13 @@ RANK_PARTS = 64
 
 _BREAK = b"\xff"  # no byte of UTF-8 text
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10 + b" ")
-_FIELDS = "lang string, phrase string, bucket long, split int, n long"
+_COUNTS = "lang string, phrase string, n long"
+
+
+def _mix(prefix: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of prefixes made one word longer."""
+    mixed = (prefix ^ word) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ (mixed >> np.uint64(32))
 
 
 class _Codes(dict):
@@ -87,8 +94,7 @@ class Block:
         """At every place, the map bit of the one word there, then of two words, and so on."""
         mixed, n = self.lang_hash, len(self.lang)
         for at in range(DEPTH):
-            mixed = (mixed ^ self.hash[at:at + n]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(32)
+            mixed = _mix(mixed, self.hash[at:at + n])
             yield (mixed & np.uint64(MAP_BITS - 1)).astype(np.int64)
 
 
@@ -154,8 +160,9 @@ def suffixes(block: Block, known: PrefixMaps, count_words: int | None) -> tuple[
     return np.where(run > split, run, 0), bucket, split
 
 
-def tally(block: Block, length: np.ndarray, bucket: np.ndarray, split: np.ndarray) -> pa.RecordBatch:
-    """The distinct word runs of ``length`` words, with how often each occurs in the block."""
+def tally(block: Block, length: np.ndarray, **more: np.ndarray) -> pa.RecordBatch:
+    """The distinct word runs of ``length`` words, with how often each occurs in the block.
+    Each has its values of ``more``, which follow from its words."""
     places = np.nonzero(length)[0]
     codes = [np.where(at < length[places], block.code[places + at], 0) for at in range(DEPTH)]
     key = block.lang[places] << 42 | codes[0] << 21 | codes[1], codes[2] << 42 | codes[3] << 21 | codes[4]
@@ -169,30 +176,50 @@ def tally(block: Block, length: np.ndarray, bucket: np.ndarray, split: np.ndarra
     phrases = pc.binary_join_element_wise(
         *(words.take(pa.array(c[chosen])) for c in codes[:length.max(initial=1)]), " ", null_handling="skip")
     langs = pa.array(list(block.langs), pa.string()).take(pa.array(block.lang[places[chosen]]))
-    return pa.RecordBatch.from_arrays(
-        [langs, phrases, pa.array(bucket[places[chosen]]), pa.array(split[places[chosen]], pa.int32()),
-         pa.array(counts)], ["lang", "phrase", "bucket", "split", "n"])
+    return pa.RecordBatch.from_arrays([langs, phrases, pa.array(counts), *(
+        pa.array(values[places[chosen]], pa.int32()) for values in more.values())], ["lang", "phrase", "n", *more])
 
 
-def _sent(texts: DataFrame, known: PrefixMaps, count_words: int | None) -> DataFrame:
-    """The tallies of all texts. The empty phrase counts every word of a language."""
+def _prefix_counts(texts: DataFrame, known: PrefixMaps, words: int) -> DataFrame:
+    """How often the prefixes of so many words occur that are still to be counted.
+    The first time, the empty phrase comes along with the number of all words."""
     shared = texts.sparkSession.sparkContext.broadcast(known)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in word_blocks(batches):
-            yield tally(block, *suffixes(block, shared.value, count_words))
-            if count_words == 1:
-                words = np.bincount(block.lang[block.own], minlength=len(block.langs))
-                yield pa.RecordBatch.from_pydict(
-                    {"lang": list(block.langs), "phrase": [""] * len(words), "bucket": [0] * len(words),
-                     "split": pa.array([0] * len(words), pa.int32()), "n": words})
+            yield tally(block, suffixes(block, shared.value, words)[0])
+            if words == 1:
+                counts = np.bincount(block.lang[block.own], minlength=len(block.langs))
+                yield pa.RecordBatch.from_pydict({"lang": list(block.langs), "phrase": [""] * len(counts), "n": counts})
+
+    return texts.mapInArrow(run, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
-    return texts.mapInArrow(run, _FIELDS)
+
+def _leaves(texts: DataFrame, known: PrefixMaps, groups: int) -> DataFrame:
+    """Distinct suffixes with their counts, the group of their prefix and its number of words."""
+    shared = texts.sparkSession.sparkContext.broadcast(known)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in word_blocks(batches):
+            length, bucket, split = suffixes(block, shared.value, None)
+            yield tally(block, length, group=bucket % groups, split=split)
+
+    return texts.mapInArrow(run, _COUNTS + ", group int, split int")
 
 
 def _bit_map(prefixes: DataFrame) -> np.ndarray:
-    """One bit for every bucket of ``prefixes``: ``MAP_BITS`` bits, whatever their number."""
+    """One bit for every prefix, by the hash of its language and words: ``MAP_BITS`` bits, whatever their number."""
+
+    def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for lang, phrase in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes = np.array([[xxhash.xxh3_64_intdigest(word)] for word in (lang, *phrase.split(" "))], np.uint64)
+                found.append(int(reduce(_mix, hashes)[0]) % MAP_BITS)
+            yield pa.RecordBatch.from_pydict({"bucket": pa.array(found, pa.int64())})
+
     place = F.col("bucket") + 1
+    prefixes = prefixes.select("lang", "phrase").mapInArrow(buckets, "bucket long")
     parts = (prefixes.groupBy(F.bitmap_bucket_number(place).alias("part"))
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
     bits = np.zeros((MAP_BITS // 8 // 4096, 4096), np.uint8)
@@ -250,9 +277,9 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
     known, counted, groups = PrefixMaps({}, {}), [], 1
     for words in range(1, DEPTH + 1):
-        prefixes = saved(_sent(texts, known, words).groupBy("lang", "phrase", "bucket").agg(F.sum("n").alias("n"))
-                         .where((F.col("n") >= min_count) | (F.col("phrase") == "")), f"prefixes-{words}")
-        counted.append(prefixes.select("lang", "phrase", "n"))
+        prefixes = saved(_prefix_counts(texts, known, words).where((F.col("n") >= min_count) | (F.col("phrase") == "")),
+                         f"prefixes-{words}")
+        counted.append(prefixes)
         if words < 3:
             known.frequent[words] = _bit_map(prefixes)
         if words == 2:
@@ -262,8 +289,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
             if heavy.isEmpty():
                 break
             known.heavy[words] = _bit_map(heavy)
-    nodes = (_sent(texts, known, None).withColumn("group", F.pmod("bucket", F.lit(groups)))
-             .groupBy("group").applyInArrow(_subtree_reader(min_count), "lang string, phrase string, n long"))
+    nodes = _leaves(texts, known, groups).groupBy("group").applyInArrow(_subtree_reader(min_count), _COUNTS)
     for prefixes in counted:
         nodes = nodes.union(prefixes)
     return saved(nodes, "all")
