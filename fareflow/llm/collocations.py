@@ -31,9 +31,9 @@ from fareflow.session import new_work_dir, table_path
 DEPTH = 5
 MIN_COUNT = 100
 TOP_PHRASES = 2000
-#: Leaves that one group of subtrees is planned for. A prefix with more than an eighth of them is made longer,
-#: so that dealing prefixes by hash keeps the groups near this size.
-LEAVES_PER_GROUP = 100_000
+#: Leaves that one group of subtrees is planned for, about 150 MB. A prefix with more than half of them is made
+#: longer, so that dealing prefixes by hash keeps the groups near this size. Longer prefixes take another pass.
+LEAVES_PER_GROUP = 1_000_000
 #: Words that a task counts together before it sends them on.
 WORDS_AT_ONCE = 1_000_000
 #: Bits of the maps that name frequent and heavy prefixes; their size does not grow with the corpus. Two prefixes
@@ -275,7 +275,7 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    known, counted, groups = PrefixMaps({}, {}), [], 1
+    known, counted = PrefixMaps({}, {}), []
     for words in range(1, DEPTH + 1):
         prefixes = saved(_prefix_counts(texts, known, words).where((F.col("n") >= min_count) | (F.col("phrase") == "")),
                          f"prefixes-{words}")
@@ -283,9 +283,10 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         if words < 3:
             known.frequent[words] = _bit_map(prefixes)
         if words == 2:
-            groups = math.ceil((prefixes.agg(F.sum("n")).first()[0] or 1) / leaves_per_group)
+            leaves = prefixes.agg(F.sum("n")).first()[0] or 0
+            groups = max(math.ceil(leaves / leaves_per_group), spark.sparkContext.defaultParallelism)
         if 1 < words < DEPTH:
-            heavy = prefixes.where(F.col("n") > leaves_per_group // 8)
+            heavy = prefixes.where(F.col("n") > leaves_per_group // 2)
             if heavy.isEmpty():
                 break
             known.heavy[words] = _bit_map(heavy)
