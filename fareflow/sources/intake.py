@@ -62,8 +62,8 @@ def take_in(spark: SparkSession, raw: DataFrame, root: str, version: str = "") -
     new = raw.join(log.select("source_file"), "source_file", "left_anti")
     key = [*WAREHOUSE_COLUMNS, *cleaning.WAREHOUSE_KEY_EXTRA]
     parsed = cleaning.warehouse_fields(new, keep=["source_file"]).where(F.col("price").isNotNull())
-    kept = parsed.select("source_file", *WAREHOUSE_COLUMNS, row_digest(key).alias("row_digest")).dropDuplicates(
-        ["source_file", "row_digest"])
+    # equal digests mean equal columns; with all of them as keys, Spark removes repeats by hashing instead of sorting
+    kept = parsed.select("source_file", *WAREHOUSE_COLUMNS, row_digest(key).alias("row_digest")).distinct()
     stored = read_rows(spark, root, done).select("row_digest", F.lit(True).alias("stored"))
     turn = F.row_number().over(Window.partitionBy("row_digest").orderBy("source_file"))
     name = f"{len(done):09d}-{version or 'x'}-{uuid.uuid4().hex[:8]}"
