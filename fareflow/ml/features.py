@@ -120,7 +120,7 @@ def inputs_from_modelling(df: DataFrame) -> DataFrame:
 _ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
-def _iso_date(c: Column) -> Column:
+def iso_date(c: Column) -> Column:
     y, m, d = (F.regexp_extract(c, _ISO_DATE, i).try_cast("int") for i in (1, 2, 3))
     return F.when(c.rlike(_ISO_DATE), P.make_timestamp(y, m, d).cast("date"))
 
@@ -132,7 +132,7 @@ def inputs_from_requests(df: DataFrame) -> DataFrame:
     inputs only by case, which Spark does not distinguish."""
     h, m = P.clock_parts(F.col("Departure_Time"))
     dep_hour = F.when((h < 24) & (m < 60), h)
-    booked = _iso_date(F.col("Date_of_Booking"))
+    booked = iso_date(F.col("Date_of_Booking"))
     return df.select(
         "request_id",
         booked.alias("booked_on"),
@@ -141,7 +141,7 @@ def inputs_from_requests(df: DataFrame) -> DataFrame:
         F.col("Ticket_Class").alias("ticket_class"),
         F.col("Departure_Location").alias("departure_location"),
         F.col("Arrival_Location").alias("arrival_location"),
-        F.datediff(_iso_date(F.col("Date_of_Journey")), booked).alias("lead_days"),
+        F.datediff(iso_date(F.col("Date_of_Journey")), booked).alias("lead_days"),
         F.col("Company").alias("company"),
         F.get(F.array(*[F.lit(x) for x in P.MODEL_DAY_PARTS]), F.floor(dep_hour / 6).cast("int")).alias("day_part"),
     )

@@ -69,6 +69,12 @@ def list_folders(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory()]
 
 
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under ``path`` (any Hadoop URI). No data is read."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(hpath).getLength()
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """Digest of the files under ``paths``: names, sizes and modification times.
     Listing is metadata only; no data is read."""
