@@ -157,10 +157,30 @@ class PreparedSplit:
         self.test.unpersist()
 
 
-def prepare(inputs: DataFrame, vocab: fx.Vocabulary, persist: bool = True) -> PreparedSplit:
+def bound_training_rows(rows: DataFrame, most: int, key: str = "row_id") -> DataFrame:
+    """All test rows and about ``most`` training rows, picked by a hash of their key, so the
+    same ones in every run. All training rows stay if there are no more than that."""
+    n_train = rows.where(F.col("split") == "train").count()
+    if n_train <= most:
+        return rows
+    return rows.where((F.col("split") != "train") | (F.xxhash64(F.lit("fit"), key) < hash_limit(most, n_train)))
+
+
+def hash_limit(most: int, of: int) -> int:
+    """The signed 64-bit hash below which ``most`` out of ``of`` rows are expected."""
+    return -2**63 + 2**64 * most // of
+
+
+def prepare(inputs: DataFrame, vocab: fx.Vocabulary, persist: bool = True,
+            max_train_rows: int | None = None) -> PreparedSplit:
     """Encode model inputs, fit the scaler on the training rows only, and scale
     both sides. ``inputs`` carries the eight model inputs, ``label`` and ``split``.
-    The two sides are persisted so every model fitted on them reads them once."""
+    The two sides are persisted so every model fitted on them reads them once.
+
+    A fully grown forest has about a node per training row and tree, all in the driver's
+    memory. ``max_train_rows`` bounds the rows to fit on, and with them that memory."""
+    if max_train_rows is not None:
+        inputs = bound_training_rows(inputs, max_train_rows)
     encode = fx.encoder(vocab)
     # Saved once in the checkpoint folder: every model reads these rows many times, so
     # they are dealt evenly over all cores, and the optimizer then sees plain columns

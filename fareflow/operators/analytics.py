@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareflow.functions import parsing as P
+from fareflow.operators.quantiles import exact_quantiles
 
 
 def _not_null(*cols: str):
@@ -122,20 +123,18 @@ def box_stats(df: DataFrame, by: str, value: str = "price") -> DataFrame:
     one row per group.
     """
     counts = df.groupBy(by, value).agg(F.count(F.lit(1)).alias("n"))
-    quart = counts.groupBy(by).agg(
-        F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("_q"),
-        F.sum("n").alias("rows"),
-    ).select(by, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "rows")
+    quart = exact_quantiles(counts, by, value, (0.25, 0.5, 0.75), weight="n").select(
+        by, *[F.col("quantiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     v = F.col(value)
     inside = (v >= lo) & (v <= hi)
-    joined = counts.join(quart.withColumnRenamed(by, "_g"), counts[by].eqNullSafe(F.col("_g"))).drop("_g")
+    joined = counts.join(quart.withColumnRenamed(by, "_g"), counts[by].eqNullSafe(F.col("_g")), "left").drop("_g")
     whiskers = joined.groupBy(by).agg(
         F.min(F.when(v >= lo, v)).alias("whisker_low"),
         F.max(F.when(v <= hi, v)).alias("whisker_high"),
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
-        F.first("rows").alias("rows"),
+        F.sum("n").alias("rows"),
         F.sum(F.when(~inside, F.col("n")).otherwise(0)).alias("outliers"),
     )
     return whiskers.select(by, "q1", "median", "q3", "whisker_low", "whisker_high",
@@ -145,14 +144,13 @@ def box_stats(df: DataFrame, by: str, value: str = "price") -> DataFrame:
 def histogram(df: DataFrame, c: str = "price", max_bins: int = 50) -> DataFrame:
     """Equal-width density histogram with the Freedman-Diaconis bin count.
 
-    One aggregation gives n, min, max and the quartiles; the bin of each value
+    One aggregation gives n, min and max, another the quartiles; the bin of each value
     is then an arithmetic expression, counted with one more aggregation. Empty
     bins are filled from a range of bin numbers (at most ``max_bins`` rows).
     """
     spark = df.sparkSession
     vals = df.select(F.col(c).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = vals.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"),
-                     F.percentile("v", F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
+    stats = vals.agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n:
         return spark.createDataFrame([], "bin int, bin_low double, bin_high double, rows bigint, density double")
@@ -160,7 +158,8 @@ def histogram(df: DataFrame, c: str = "price", max_bins: int = 50) -> DataFrame:
         k, lo, width = 1, lo - 0.5, 1.0
         hi = lo + 1.0
     else:
-        iqr = stats["q"][1] - stats["q"][0]
+        q1, q3 = exact_quantiles(vals.withColumn("all", F.lit(0)), "all", "v", (0.25, 0.75)).first()["quantiles"]
+        iqr = q3 - q1
         h = 2.0 * iqr / (n ** (1.0 / 3.0))
         k = min(max_bins, math.ceil((hi - lo) / h)) if h > 0 else min(max_bins, int(math.floor(math.sqrt(n))))
         k = max(k, 1)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+
+from fareflow.operators.quantiles import exact_quantiles
 from pyspark.sql import types as T
 
 
@@ -78,17 +80,16 @@ def describe_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, exact linear-interpolation quartiles and max
     of each numeric column over its non-NULL values; a column without any counts 0."""
     long = unpivot_columns(df, cols, "double")
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    quartiles = exact_quantiles(long, "column_name", "value", (0.25, 0.5, 0.75))
     return long.groupBy("column_name").agg(
         F.count("value").alias("count"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"),
-        q.alias("_q"),
         F.max("value").alias("max"),
-    ).select("column_name", "count", "mean",
+    ).join(quartiles, "column_name", "left").select("column_name", "count", "mean",
              F.when(F.col("count") >= 2, F.col("std")).alias("std"),
-             "min", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
+             "min", F.col("quantiles")[0].alias("q25"), F.col("quantiles")[1].alias("q50"), F.col("quantiles")[2].alias("q75"),
              "max")
 
 

@@ -19,10 +19,13 @@ from fareflow.ml import features as fx
 from fareflow.ml import models as mx
 from fareflow.operators import analytics
 from fareflow.operators.joins import attach_predictions
+from fareflow.operators.quantiles import exact_quantiles
 from fareflow.plans.modelling import MODELLING_TABLE_SQL, modelling_table
 from fareflow.session import list_folders, new_work_dir, path_exists, read_table, stable_work_dir
 
 FARE_MODEL = "random_forest"
+#: Place of the ticket class among the features.
+CLASS_SLOT = 2
 
 
 def vocabulary(spark: SparkSession, tables_dir: str) -> fx.Vocabulary:
@@ -54,13 +57,13 @@ def minmax_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fx.scaler(lo, hi).transform(split).select("row_id", "split", "scaled")
 
 
-def prepared_split(spark: SparkSession, tables_dir: str) -> mx.PreparedSplit:
-    return mx.prepare(feature_rows(spark, tables_dir), vocabulary(spark, tables_dir))
+def prepared_split(spark: SparkSession, tables_dir: str, max_train_rows: int | None = None) -> mx.PreparedSplit:
+    return mx.prepare(feature_rows(spark, tables_dir), vocabulary(spark, tables_dir), max_train_rows=max_train_rows)
 
 
-def fit_and_predict(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Fit one model on the training rows; its predictions for the test rows."""
-    prepared = prepared_split(spark, tables_dir)
+def fit_and_predict(spark: SparkSession, tables_dir: str, name: str, max_train_rows: int | None = None) -> DataFrame:
+    """Fit one model on the training rows (all, unless bounded); its predictions for all test rows."""
+    prepared = prepared_split(spark, tables_dir, max_train_rows)
     try:
         unit = mx.fit_unit(prepared, name)
         out = mx.predict_prepared(unit, prepared.test).select(
@@ -86,8 +89,8 @@ def fit_decision_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_and_predict(spark, tables_dir, "decision_tree")
 
 
-def fit_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fit_and_predict(spark, tables_dir, "random_forest")
+def fit_random_forest(spark: SparkSession, tables_dir: str, max_train_rows: int | None = None) -> DataFrame:
+    return fit_and_predict(spark, tables_dir, "random_forest", max_train_rows)
 
 
 def fit_randomized_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,16 +156,19 @@ def latest_model_path(spark: SparkSession, tables_dir: str, kind: str = TRAINED_
     return versions[-1] if versions else None
 
 
-def train_fare_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+def train_fare_model(spark: SparkSession, tables_dir: str, path: str | None = None,
+                     max_train_rows: int | None = None) -> DataFrame:
     """Clean, encode, split, scale, fit the random forest, report hold-out metrics
-    and persist the whole unit (vocabularies, scaler, forest) at ``path``."""
-    metrics, _ = _train(spark, tables_dir, path)
+    and persist the whole unit (vocabularies, scaler, forest) at ``path``.
+
+    Set ``max_train_rows`` for tables whose forest would not fit into the driver's memory."""
+    metrics, _ = _train(spark, tables_dir, path, max_train_rows)
     return metrics
 
 
-def _train(spark: SparkSession, tables_dir: str, path: str | None = None):
+def _train(spark: SparkSession, tables_dir: str, path: str | None = None, max_train_rows: int | None = None):
     path = path or new_model_path(spark, tables_dir)
-    prepared = prepared_split(spark, tables_dir)
+    prepared = prepared_split(spark, tables_dir, max_train_rows)
     try:
         unit = mx.fit_unit(prepared, FARE_MODEL)
         unit.write().save(path)
@@ -248,6 +254,30 @@ def score_requests_batch(spark: SparkSession, tables_dir: str, path: str | None
     return spark.read.parquet(path)
 
 
+def error_margins(scored: DataFrame, share: str = "0.95") -> DataFrame:
+    """Per ticket class (its code in the features), the smallest absolute error that at least
+    ``share`` of the rows do not exceed."""
+    errors = scored.select(F.col("features")[CLASS_SLOT].alias("class"), F.abs(F.col("label") - F.col("prediction")).alias("error"))
+    return exact_quantiles(errors, "class", "error", [share], interpolate=False).select(
+        "class", F.col("quantiles")[0].alias("margin"))
+
+
+def request_price_ranges(spark: SparkSession, tables_dir: str, path: str | None = None, share: str = "0.95") -> DataFrame:
+    """For every request the predicted price, and a range around it as wide as the persisted
+    model's errors on the test rows of the request's class call for. Written to a table (a
+    new folder by default)."""
+    unit = load_fare_model(spark, tables_dir)
+    tested = mx.predict(unit, feature_rows(spark, tables_dir).where(F.col("split") == "test"))
+    priced = mx.predict(unit, request_inputs(spark, tables_dir)).select(
+        "request_id", F.col("prediction").alias("predicted_price"), F.col("features")[CLASS_SLOT].alias("class"))
+    # One row per class of the vocabulary.
+    ranges = priced.join(F.broadcast(error_margins(tested, share)), "class", "left")
+    path = path or new_work_dir(spark, "price-ranges")
+    ranges.select("request_id", "predicted_price", (F.col("predicted_price") - F.col("margin")).alias("low_price"),
+                  (F.col("predicted_price") + F.col("margin")).alias("high_price")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _code_sql(field: str, value: str) -> str:
     missing = f"(SELECT code FROM fare_vocab WHERE field = '{field}' AND label = 'Missing')"
     return (f"CAST(coalesce((SELECT code FROM fare_vocab WHERE field = '{field}' AND label = {value}), "

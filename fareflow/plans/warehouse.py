@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fareflow import schemas
 from fareflow.functions import parsing
 from fareflow.operators import analytics, cleaning, profiling
+from fareflow.operators.gaps import fill_from_group
 from fareflow.schemas import WAREHOUSE_CATEGORIES, WAREHOUSE_COLUMNS
 from fareflow.session import (TABLE_SCOPE_CONF, code_fingerprint, input_fingerprint, new_work_dir, stable_work_dir,
                               table_path)
@@ -197,6 +198,18 @@ def route_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("flights"), F.avg("price").alias("avg_price")))
 
 
+#: What other rows of a flight code can tell about a row.
+FLIGHT_FACTS = ("total_stops", "duration", "departure_location", "arrival_location")
+
+
+def fill_flight_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse table with missing stops, hours and cities taken from what is usual for the
+    flight code, and missing arrivals from departure and hours. Known values stay."""
+    rows = fill_from_group(warehouse_table(spark, tables_dir), "flight_route", FLIGHT_FACTS)
+    minutes = F.round(F.col("duration") * 60).try_cast("int")
+    return rows.withColumn("arvdatetime", F.coalesce("arvdatetime", parsing.add_minutes(F.col("jrndatetime"), minutes)))
+
+
 # The warehouse table in DuckDB's dialect, over a view ``fare_landed``; ``{extra}``
 # carries columns kept beside the warehouse columns (and in the repeat key).
 WAREHOUSE_TEMPLATE_SQL = r"""
@@ -327,3 +340,17 @@ WAREHOUSE_EXPORT_TEXT_SQL = WAREHOUSE_TABLE_SQL + (
 ROUTE_FLIGHTS_SQL = WAREHOUSE_TABLE_SQL + (
     "SELECT departure_location, arrival_location, count(*) AS flights, avg(price) AS avg_price FROM flights "
     "WHERE departure_location IS NOT NULL AND arrival_location IS NOT NULL GROUP BY 1, 2")
+
+FILL_FLIGHT_GAPS_SQL = WAREHOUSE_TABLE_SQL + "".join(f"""
+, _usual_{c} AS (
+  SELECT flight_route, {c} AS v FROM flights WHERE flight_route IS NOT NULL AND {c} IS NOT NULL GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY flight_route ORDER BY count(*) DESC, {c}) = 1
+)""" for c in FLIGHT_FACTS) + f"""
+, _filled AS (
+  SELECT f.* REPLACE ({", ".join(f"coalesce(f.{c}, _usual_{c}.v) AS {c}" for c in FLIGHT_FACTS)}),
+         {" + ".join(f"CAST(f.{c} IS NULL AND _usual_{c}.v IS NOT NULL AS INTEGER)" for c in FLIGHT_FACTS)} AS filled
+  FROM flights f {" ".join(f"LEFT JOIN _usual_{c} ON f.flight_route = _usual_{c}.flight_route" for c in FLIGHT_FACTS)}
+)
+SELECT * REPLACE (coalesce(arvdatetime, jrndatetime + to_minutes(CAST(round(duration * 60) AS BIGINT))) AS arvdatetime)
+FROM _filled
+"""
