@@ -29,8 +29,11 @@ def priced_messages(messages: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     whole = F.coalesce(payload_problem(F.col("value")), F.lit("")) != "malformed"
     sent = F.struct("timestamp", "partition", "offset").alias("sent")
     fares = warehouse_fields(json_decode(messages.where(whole).select("value", sent), keep=["sent"]), keep=["sent"])
-    return (fares.withColumn("journey_date", F.col("jrndatetime").cast("date"))
-            .select(*FARE_KEY, *also, "price", "sent").dropna(subset=[*FARE_KEY, "price"]))
+    columns = [*FARE_KEY, *also, "price", "sent"]
+    fares = fares.withColumn("journey_date", F.col("jrndatetime").cast("date"))
+    # Filters don't move below a generator. Without it the optimizer copies the whole parse
+    # into the filter, which doubles the time.
+    return fares.select(F.inline(F.array(F.struct(*columns)))).dropna(subset=[*FARE_KEY, "price"])
 
 
 def _latest_table(root: str) -> ChangeTable:
