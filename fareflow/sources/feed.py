@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareflow.schemas import FEED_SCHEMA, PAYLOAD_KEYS, PAYLOAD_SCHEMA, RAW_FIELDS
+from fareflow.session import stream_files
 
 
 @dataclass
@@ -32,6 +33,12 @@ class Transport:
     file_glob: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def of_table(cls, spark: SparkSession, tables_dir: str, name: str) -> Transport:
+        """The topic whose messages are the rows of a Parquet table."""
+        path, file_glob = stream_files(spark, tables_dir, name)
+        return cls(kind="files", path=path, file_glob=file_glob)
+
 
 def json_encode(df: DataFrame, keys: dict[str, str] | None = None) -> DataFrame:
     """One JSON object per row in a ``value`` column, keyed by ``keys`` (column to

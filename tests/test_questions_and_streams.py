@@ -158,3 +158,14 @@ def test_every_accepted_question_has_an_answer(spark, sf0001):
     answered = accepted.join(answers.select("statement").distinct(), "statement")
     assert answered.count() == accepted.count() > 0
     assert answers.select("statement").distinct().count() == accepted.select("statement").distinct().count()
+
+
+def folder_topic(spark, tables, folder):
+    """The messages of ``tables`` as a folder of three files."""
+    read_table(spark, tables, "fare_feed").repartition(3).write.parquet(f"{folder}/fare_feed.parquet")
+    return str(folder)
+
+
+def test_messages_of_a_folder_are_all_landed(spark, sf0001, tmp_path):
+    one, many = (ingest.feed_to_landing(spark, t) for t in (sf0001, folder_topic(spark, sf0001, tmp_path)))
+    assert many.count() > 0 and one.exceptAll(many).count() == many.exceptAll(one).count() == 0
