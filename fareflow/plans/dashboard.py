@@ -81,7 +81,7 @@ def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current fare of every flight, travel day and class, from all messages of the topic."""
     work = new_work_dir(spark, "latest-fares")
-    topic = Transport(kind="files", path=tables_dir, file_glob="fare_feed.parquet")
+    topic = Transport.of_table(spark, tables_dir, "fare_feed")
     stream.keep_latest_fares(spark, topic, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return stream.current_fares(spark, f"{work}/table")
 

@@ -21,7 +21,7 @@ TRIP = ("departure", "arrival", "class", "journey_date")
 def fare_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """From when to when each flight, travel day and class had which price, kept from the topic's stream."""
     work = new_work_dir(spark, "fare-history")
-    topic = Transport(kind="files", path=tables_dir, file_glob="fare_feed.parquet")
+    topic = Transport.of_table(spark, tables_dir, "fare_feed")
     stream.keep_fare_prices(spark, topic, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return stream.fare_periods(spark, f"{work}/table")
 

@@ -169,3 +169,8 @@ def folder_topic(spark, tables, folder):
 def test_messages_of_a_folder_are_all_landed(spark, sf0001, tmp_path):
     one, many = (ingest.feed_to_landing(spark, t) for t in (sf0001, folder_topic(spark, sf0001, tmp_path)))
     assert many.count() > 0 and one.exceptAll(many).count() == many.exceptAll(one).count() == 0
+
+
+def test_messages_of_a_folder_reach_the_warehouse(spark, sf0001, tmp_path):
+    one, many = (ingest.feed_to_warehouse(spark, t) for t in (sf0001, folder_topic(spark, sf0001, tmp_path)))
+    assert many.count() > 0 and one.exceptAll(many).count() == many.exceptAll(one).count() == 0
