@@ -2,6 +2,7 @@
 
 import numpy as np
 from fareflow.ml import models as mx
+from fareflow.ml.grown_forest import GrownForest, GrownForestModel, bootstrap_weights
 from fareflow.ml.penalized_boosting import PenalizedBoosting, best_splits
 from fareflow.ml.random_trees import RandomTrees, grow
 from fareflow.plans import models as jobs
@@ -97,3 +98,44 @@ def test_queries_name_the_method_and_beat_the_mean(spark, sf0001, monkeypatch):
         n, ids, error, base, method = found.agg(F.count("predicted"), F.count_distinct("row_id"), F.avg(F.abs(F.col("price") - F.col("predicted"))),
                                                 F.avg(F.abs(F.col("price") - mean)), F.max("method")).first()
         assert n == ids == rows.where("split = 'test'").count() and error < base and method == name
+
+
+def direct_forest(x, y, weights, asked, levels=30):
+    """A tree that tries every threshold between two values of a node, one by one."""
+    if levels == 0 or len(set(y)) == 1 or (x == x[0]).all():
+        return np.full(len(asked), np.average(y, weights=weights))
+    best = None
+    for f in range(x.shape[1]):
+        for cut in np.unique(x[:, f])[:-1]:
+            left = x[:, f] <= cut
+            score = sum((weights[s] @ y[s]) ** 2 / weights[s].sum() for s in (left, ~left))
+            if best is None or score > best[0]:
+                best = score, f, cut, left
+    _, f, cut, left = best
+    out, goes = np.empty(len(asked)), asked[:, f] <= cut
+    for side, asks in ((left, goes), (~left, ~goes)):
+        out[asks] = direct_forest(x[side], y[side], weights[side], asked[asks], levels - 1)
+    return out
+
+
+def test_forest_tries_every_threshold_and_is_saved_whole(spark, tmp_path):
+    rng = np.random.default_rng(8)
+    x = np.stack([rng.integers(0, 300, 500), rng.integers(0, 4, 500), rng.integers(0, 2, 500)], axis=1).astype(float)
+    y = np.round(x[:, 0] * 3 - 50 * x[:, 1] * x[:, 2] + rng.normal(0, 20, 500))
+    rows = frame(spark, x, y)
+    keys = np.array([r[0] for r in rows.select(F.xxhash64("row_id")).collect()])
+    drawn = bootstrap_weights(keys, 3, 1)
+    assert abs(bootstrap_weights(keys, 100, 1).mean() - 1) < 0.02
+    found = []
+    for node_rows in (10_000, 60):
+        model = GrownForest("features", "predicted", trees=3, node_rows=node_rows).fit(rows)
+        found.append({r.row_id: r.predicted for r in model.transform(rows).collect()})
+        assert len(model.depths()) == 3 and max(model.depths()) <= 30
+    assert found[0] == found[1] and len(found[0]) == 500
+    model.write().save(f"{tmp_path}/forest")
+    again = GrownForestModel.load(f"{tmp_path}/forest").transform(rows)
+    assert {r.row_id: r.predicted for r in again.collect()} == found[0]
+    alone = GrownForest("features", "predicted", trees=1).fit(rows).transform(rows)
+    one = {r.row_id: r.predicted for r in alone.collect()}
+    w = drawn[:, 0]
+    assert np.allclose([one[f"r{i}"] for i in np.nonzero(w)[0]], direct_forest(x[w > 0], y[w > 0], w[w > 0], x[w > 0]), atol=1e-5)
