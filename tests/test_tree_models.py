@@ -139,3 +139,13 @@ def test_forest_tries_every_threshold_and_is_saved_whole(spark, tmp_path):
     one = {r.row_id: r.predicted for r in alone.collect()}
     w = drawn[:, 0]
     assert np.allclose([one[f"r{i}"] for i in np.nonzero(w)[0]], direct_forest(x[w > 0], y[w > 0], w[w > 0], x[w > 0]), atol=1e-5)
+
+
+def test_a_row_may_stand_for_several_with_equal_features():
+    rng = np.random.default_rng(9)
+    x, y = rng.integers(0, 5, (300, 2)).astype(np.float32), rng.integers(0, 50, 300).astype(float)
+    each, which = np.unique(x, axis=0, return_inverse=True)
+    labels = [y[which == i] for i in range(len(each))]
+    summed = [np.array([of(part) for part in labels], float) for of in (sum, len, min, max)]
+    asked = rng.uniform(0, 5, (40, 2)).astype(np.float32)
+    assert np.allclose(grow(each, summed[0], asked, [1, 2], *summed[1:]), grow(x, y, asked, [1, 2]))
