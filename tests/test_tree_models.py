@@ -149,3 +149,11 @@ def test_a_row_may_stand_for_several_with_equal_features():
     summed = [np.array([of(part) for part in labels], float) for of in (sum, len, min, max)]
     asked = rng.uniform(0, 5, (40, 2)).astype(np.float32)
     assert np.allclose(grow(each, summed[0], asked, [1, 2], *summed[1:]), grow(x, y, asked, [1, 2]))
+
+
+def test_many_rows_are_prepared_in_more_parts_than_cores(spark, sf0001, monkeypatch):
+    parts = 3 * spark.sparkContext.defaultParallelism
+    rows = jobs.feature_rows(spark, sf0001)
+    monkeypatch.setattr(mx, "TASK_ROWS", rows.count() // parts)
+    prepared = mx.prepare(rows, jobs.vocabulary(spark, sf0001), persist=False)
+    assert prepared.train.rdd.getNumPartitions() >= parts
