@@ -47,9 +47,11 @@ def landed_file_quality(raw: DataFrame, file_col: str = "source_file") -> DataFr
     Rows are collapsed to distinct raw records per file, then, once parsed, to distinct
     warehouse rows per file, and only then summed per file. The first two are keyed by the
     whole record, so no file concentrates the work; the table is read and parsed once.
+    Equal records are brought together before they are counted: a task that counted the
+    records of a large file as it reads them would have to remember nearly all of them.
     """
     copies = F.col("_copies")
-    records = raw.groupBy(file_col, *RAW_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
+    records = raw.repartition(file_col, *RAW_FIELDS).groupBy(file_col, *RAW_FIELDS).agg(F.count(F.lit(1)).alias("_copies"))
     parsed = cleaning.warehouse_fields(records, keep=[file_col, "_copies"])
     city = F.col("departure_location")
     failures = {

@@ -1,6 +1,6 @@
 """The warehouse table takes in each landed file once."""
 
-from fareflow.operators import cleaning
+from fareflow.operators import cleaning, quality
 from fareflow.schemas import WAREHOUSE_COLUMNS
 from fareflow.session import read_table
 from fareflow.sources import feed, intake
@@ -42,6 +42,13 @@ def test_only_new_files_are_parsed_and_a_stopped_run_leaves_no_trace(spark, sf00
     assert rows(intake.read_rows(spark, root)) == whole and log[late].warehouse_rows == len(whole)
 
 
+def test_quality_report_brings_equal_records_together_before_counting(spark, sf0001):
+    report = quality.landed_file_quality(read_table(spark, sf0001, "fare_landed"))
+    steps = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "Exchange" in line or "Aggregate" in line]
+    assert "Exchange" in steps[-1]  # the step nearest to the table
+
+
 def test_payload_with_a_further_member_is_malformed(spark):
     # payloads made up for the test
     whole = "{" + ",".join(f'"{k}":"1"' for k in PAYLOAD_KEYS) + "}"
