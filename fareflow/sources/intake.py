@@ -47,6 +47,20 @@ def read_rows(spark: SparkSession, root: str, names: Sequence[str] | None = None
     return spark.read.schema(schema).parquet(f"{root}/rows").where(F.col("batch").isin(list(names)) & F.col("added"))
 
 
+def cleaned_per_file(raw: DataFrame) -> DataFrame:
+    """The cleaned rows of each file, once per file, with their digest; ``first`` marks the first file that holds a row.
+
+    Equal digests mean equal rows. They are brought together and ordered by file once, which tells both repeats
+    within a file and those across files. No task has to remember all rows that it reads from a landed file.
+    """
+    key = [*WAREHOUSE_COLUMNS, *cleaning.WAREHOUSE_KEY_EXTRA]
+    parsed = cleaning.warehouse_fields(raw, keep=["source_file"]).where(F.col("price").isNotNull())
+    rows = parsed.select("source_file", *WAREHOUSE_COLUMNS, row_digest(key).alias("row_digest"))
+    turn = Window.partitionBy("row_digest").orderBy("source_file")
+    return (rows.withColumns({"first": F.row_number().over(turn) == 1, "before": F.lag("source_file").over(turn)})
+            .where(F.col("first") | ~F.col("before").eqNullSafe(F.col("source_file"))).drop("before"))
+
+
 def take_in(spark: SparkSession, raw: DataFrame, root: str, version: str = "") -> None:
     """Clean the files of ``raw`` (named in ``source_file``) that the log lacks and add their new rows.
 
@@ -60,15 +74,10 @@ def take_in(spark: SparkSession, raw: DataFrame, root: str, version: str = "") -
         return
     log = read_log(spark, root, done)
     new = raw.join(log.select("source_file"), "source_file", "left_anti")
-    key = [*WAREHOUSE_COLUMNS, *cleaning.WAREHOUSE_KEY_EXTRA]
-    parsed = cleaning.warehouse_fields(new, keep=["source_file"]).where(F.col("price").isNotNull())
-    # equal digests mean equal columns; with all of them as keys, Spark removes repeats by hashing instead of sorting
-    kept = parsed.select("source_file", *WAREHOUSE_COLUMNS, row_digest(key).alias("row_digest")).distinct()
     stored = read_rows(spark, root, done).select("row_digest", F.lit(True).alias("stored"))
-    turn = F.row_number().over(Window.partitionBy("row_digest").orderBy("source_file"))
     name = f"{len(done):09d}-{version or 'x'}-{uuid.uuid4().hex[:8]}"
-    (kept.withColumn("turn", turn).join(stored, "row_digest", "left")
-     .withColumn("added", (F.col("turn") == 1) & F.col("stored").isNull()).drop("turn", "stored")
+    (cleaned_per_file(new).join(stored, "row_digest", "left")
+     .withColumn("added", F.col("first") & F.col("stored").isNull()).drop("first", "stored")
      .write.partitionBy("added").parquet(f"{root}/rows/batch={name}"))
 
     schema = "source_file string, added boolean"

@@ -42,6 +42,16 @@ def test_only_new_files_are_parsed_and_a_stopped_run_leaves_no_trace(spark, sf00
     assert rows(intake.read_rows(spark, root)) == whole and log[late].warehouse_rows == len(whole)
 
 
+def test_rows_are_shuffled_once_by_digest_and_repeats_are_told_by_file(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "fare_landed")
+    record = {c: "5,000" if c == "price" else None for c in raw.columns}
+    copies = spark.createDataFrame([record | {"source_file": name} for name in ("b", "a", None, "b", "a", None)], raw.schema)
+    found = intake.cleaned_per_file(copies).select("source_file", "first").collect()
+    assert sorted((r.source_file or "", r.first) for r in found) == [("", True), ("a", False), ("b", False)]
+    plan = intake.cleaned_per_file(raw)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
 def test_quality_report_brings_equal_records_together_before_counting(spark, sf0001):
     report = quality.landed_file_quality(read_table(spark, sf0001, "fare_landed"))
     steps = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines()
