@@ -61,6 +61,12 @@ def cleaned_per_file(raw: DataFrame) -> DataFrame:
             .where(F.col("first") | ~F.col("before").eqNullSafe(F.col("source_file"))).drop("before"))
 
 
+def not_in_log(raw: DataFrame, log: DataFrame) -> DataFrame:
+    """The raw rows of files that the log lacks. The log, one row per file, is sent to all tasks, so
+    that the raw rows need not be shuffled by their file."""
+    return raw.join(F.broadcast(log.select("source_file")), "source_file", "left_anti")
+
+
 def take_in(spark: SparkSession, raw: DataFrame, root: str, version: str = "") -> None:
     """Clean the files of ``raw`` (named in ``source_file``) that the log lacks and add their new rows.
 
@@ -73,7 +79,7 @@ def take_in(spark: SparkSession, raw: DataFrame, root: str, version: str = "") -
     if version and done and done[-1].split("-")[1] == version:
         return
     log = read_log(spark, root, done)
-    new = raw.join(log.select("source_file"), "source_file", "left_anti")
+    new = not_in_log(raw, log)
     stored = read_rows(spark, root, done).select("row_digest", F.lit(True).alias("stored"))
     name = f"{len(done):09d}-{version or 'x'}-{uuid.uuid4().hex[:8]}"
     (cleaned_per_file(new).join(stored, "row_digest", "left")

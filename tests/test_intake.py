@@ -52,6 +52,12 @@ def test_rows_are_shuffled_once_by_digest_and_repeats_are_told_by_file(spark, sf
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
 
 
+def test_new_files_are_found_without_a_shuffle(spark, sf0001, tmp_path):
+    raw = read_table(spark, sf0001, "fare_landed")
+    new = intake.not_in_log(raw, intake.read_log(spark, str(tmp_path / "none")))
+    assert "hashpartitioning" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_report_brings_equal_records_together_before_counting(spark, sf0001):
     report = quality.landed_file_quality(read_table(spark, sf0001, "fare_landed"))
     steps = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines()
