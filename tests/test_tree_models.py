@@ -2,8 +2,9 @@
 
 import numpy as np
 from fareflow.ml import models as mx
+from fareflow.ml import penalized_boosting
 from fareflow.ml.grown_forest import GrownForest, GrownForestModel, bootstrap_weights
-from fareflow.ml.penalized_boosting import PenalizedBoosting, best_splits
+from fareflow.ml.penalized_boosting import BoostedModel, PenalizedBoosting, best_splits, middle_cuts
 from fareflow.ml.random_trees import RandomTrees, grow
 from fareflow.plans import models as jobs
 from pyspark.ml.linalg import Vectors
@@ -65,6 +66,30 @@ def test_boosting_matches_trying_every_threshold(spark):
     assert np.allclose([got[f"r{i}"] for i in range(120)], boosted(x, y, 5, 0.3, 3, 1.0))
 
 
+def test_boosting_sums_up_equal_rows_and_is_saved_whole(spark, tmp_path, monkeypatch):
+    kept, materialize = [], penalized_boosting.materialize
+    monkeypatch.setattr(penalized_boosting, "materialize", lambda df: kept.append(materialize(df)) or kept[-1])
+    rng = np.random.default_rng(7)
+    x = np.stack([rng.integers(0, 6, 300), rng.integers(0, 3, 300)], axis=1)
+    y = 3 * x[:, 0] - x[:, 1] ** 2 + rng.normal(size=300)
+    rows = frame(spark, x, y)
+    for penalty, middle_bins in ((1.0, None), (0.0, 128)):
+        kept.clear()
+        model = PenalizedBoosting("features", "predicted", rounds=4, depth=3, penalty=penalty, middle_bins=middle_bins, save_every=3).fit(rows)
+        assert kept[0].count() == len(np.unique(x, axis=0))
+        got = {r.row_id: r.predicted for r in model.transform(rows).collect()}
+        assert np.allclose([got[f"r{i}"] for i in range(300)], boosted(x, y, 4, 0.3, 3, penalty))
+        model.write().save(f"{tmp_path}/boosted-{penalty}")
+        again = BoostedModel.load(f"{tmp_path}/boosted-{penalty}").transform(rows)
+        assert {r.row_id: r.predicted for r in again.collect()} == got
+
+
+def test_middle_cuts_leave_about_equally_many_rows_in_each_bin():
+    values, counts = np.array([0.0, 1, 2, 4, 8, 9]), np.array([3, 1, 2, 2, 3, 1])
+    assert middle_cuts(values, counts, 6).tolist() == [0.5, 1.5, 3.0, 6.0, 8.5]
+    assert middle_cuts(values, counts, 3).tolist() == [1.5, 6.0]  # bins of 4, 4 and 4 rows
+
+
 def test_random_trees_are_pure_and_repeatable(spark):
     rng = np.random.default_rng(6)
     x, y = rng.integers(0, 30, (400, 3)).astype(np.float32), rng.integers(0, 50, 400).astype(float)
