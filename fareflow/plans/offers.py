@@ -10,7 +10,7 @@ from fareflow.ml.features import iso_date
 from fareflow.operators.periods import value_at
 from fareflow.plans.ingest import decoded_feed_sql
 from fareflow.plans.warehouse import warehouse_table_sql
-from fareflow.session import new_work_dir, read_table
+from fareflow.session import materialize, new_work_dir, read_table
 from fareflow.sources.feed import Transport
 from fareflow.streaming import latest_fares as stream
 
@@ -40,7 +40,8 @@ def offers_at_request(requests: DataFrame, messages: DataFrame) -> DataFrame:
     priced = stream.priced_messages(messages, also=["departure_location", "arrival_location"]).select(
         _plain("departure_location").alias("departure"), _plain("arrival_location").alias("arrival"),
         _plain("ticket_class").alias("class"), "journey_date", "flight_route", "price", "sent").dropna(subset=TRIP)
-    prices = stream.last_per_moment(stream.said_at(priced, key), key).select(*key, "at", "said.price")
+    # Saved, as they are read several times and parsing the messages takes longest.
+    prices = materialize(stream.last_per_moment(stream.said_at(priced, key), key).select(*key, "at", "said.price"))
     asked = requests.select(
         "request_id", F.col("requested_at").alias("at"), _plain("Departure_Location").alias("departure"),
         _plain("Arrival_Location").alias("arrival"), _plain("Ticket_Class").alias("class"),
