@@ -1,11 +1,12 @@
 """Boosting with a leaf penalty and extremely randomized trees, against small direct versions."""
 
 import numpy as np
+import pyarrow as pa
 from fareflow.ml import models as mx
 from fareflow.ml import penalized_boosting
 from fareflow.ml.grown_forest import GrownForest, GrownForestModel, bootstrap_weights
 from fareflow.ml.penalized_boosting import BoostedModel, PenalizedBoosting, best_splits, middle_cuts
-from fareflow.ml.random_trees import RandomTrees, grow
+from fareflow.ml.random_trees import RandomTrees, deal_rows, dealt_rows, grow, thresholds
 from fareflow.plans import models as jobs
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -107,6 +108,18 @@ def test_random_trees_are_pure_and_repeatable(spark):
         assert np.allclose([got[f"r{i}"] for i in range(400)], [means[tuple(v)] for v in x])
 
 
+def test_rows_of_a_node_are_dealt_as_one_record():
+    x, at = np.arange(15, dtype=np.float32).reshape(5, 3), np.array([0, 3, 4], np.int32)
+    dealt = pa.Table.from_batches([deal_rows(7, 0, 1, at, x, None), deal_rows(7, 0, 2, at[:1], x, None)])
+    assert dealt.num_rows == 2
+    assert np.array_equal(dealt_rows(dealt), x[[0, 3, 4, 0]])
+
+
+def test_thresholds_of_some_nodes_are_those_drawn_for_all():
+    low, high, among = np.zeros((4, 3), np.float32), np.ones((4, 3), np.float32), np.array([True, False, True, True])
+    assert np.array_equal(thresholds([1, 2], low[among], high[among], among), thresholds([1, 2], low, high)[among])
+
+
 def test_random_trees_with_large_pure_nodes(spark):
     rows = frame(spark, [[i % 2, 0] for i in range(200)], [i % 2 for i in range(200)])
     model = RandomTrees("features", "predicted", trees=3, node_rows=50).fit(rows)
